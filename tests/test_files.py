@@ -112,8 +112,31 @@ def test_pooled_training_and_blocks(spark, sf001):
     for run, size in n.items():
         m = size - 30
         assert counts.get(run, 0) == max(m - int(np.floor(m * 0.6)), 0)
-    # targets inside the scaler's fitting prefix lie in [0, 1]
-    sizes = vec.select("run_id", "n").distinct()
-    inside = pairs.join(sizes, "run_id").where(F.col("position") < F.floor(F.col("n") * 0.4))
-    lo, hi = inside.select(F.explode("target").alias("v")).agg(F.min("v"), F.max("v")).first()
-    assert lo >= -1e-12 and hi <= 1 + 1e-12
+
+
+def test_pooled_training_set_against_numpy(spark):
+    rng = np.random.default_rng(7)
+    rows, data = [], {}
+    for run, n in ((1, 80), (2, 45), (3, 20)):
+        x = rng.normal(size=(n, 3))
+        x[:, 2] = 5.0  # a constant slot scales to value - min
+        data[run] = x
+        for i in range(n):
+            rows.append((run, i, n, [float(v) for v in x[i]]))
+    vec = spark.createDataFrame(rows, "run_id long, position int, n long, x array<double>").withColumn(
+        "snapshot_time", F.timestamp_seconds(F.col("position") * 600).cast("timestamp_ntz"))
+    got = {(r.run_id, r.position): r for r in signal.pooled_training_set(vec, 0.6, 30, block=16).collect()}
+    want = set()
+    for run, x in data.items():
+        n = len(x)
+        fit = x[: int(np.floor(n * 0.4))]
+        lo, hi = fit.min(axis=0), fit.max(axis=0)
+        spread = np.where(hi == lo, 1.0, hi - lo)
+        sx = (x - lo) / spread
+        m = n - 30
+        for i in range(30, 30 + max(m - int(np.floor(m * 0.6)), 0)):
+            want.add((run, i))
+            r = got[(run, i)]
+            np.testing.assert_allclose(np.array(r.seq), sx[i - 30:i], atol=1e-12)
+            np.testing.assert_allclose(np.array(r.target), sx[i], atol=1e-12)
+    assert set(got) == want

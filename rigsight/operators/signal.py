@@ -20,7 +20,7 @@ from rigsight.functions.columns import floor_fraction, layout_table
 from rigsight.functions.frames import BLOCK_ROWS
 from rigsight.functions.ranking import dense_positions
 from rigsight.operators.series import SEQ_LEN, forecast_windows
-from rigsight.session import fresh_folder
+from rigsight.session import fresh_folder, ship_package
 from rigsight.sources.snapshots import ACCEPTED_CTE, LONG_CTE, accepted_waveforms, read_snapshots_long
 from rigsight.sources.tables import read_table
 
@@ -86,6 +86,7 @@ def band_magnitudes(samples: pd.Series, rate: pd.Series) -> pd.Series:
 def snapshot_features(waves: DataFrame, runs: DataFrame) -> DataFrame:
     """Peak, population std and five band magnitudes of each bearing's first channel."""
     spark = waves.sparkSession
+    ship_package(spark)
     primary = F.broadcast(layout_table(spark).where("primary").select("n_channels", "channel", "bearing"))  # twelve fixed rows
     meta = runs.select("run_id", "n_channels", F.col("sample_rate_hz").cast("double").alias("_rate"))
     w = waves.join(meta, "run_id").join(primary, ["n_channels", "channel"])
@@ -178,45 +179,59 @@ def rolling_mean(positioned: DataFrame, window: int = 20480, block: int = 1 << 1
     )
 
 
+GROUP_VALUES = 1 << 20
+
+
 def run_spectrum(positioned: DataFrame, runs: DataFrame, value_col: str = "detrended") -> DataFrame:
     """|DFT| of each run channel's whole sample sequence, one row per frequency index.
 
     With M snapshots of S samples (N = M*S, p = m*S + l): first an FFT of length
     M over m for every (channel, l), times the twiddle exp(-2 pi i l k1 / N);
     then an FFT of length S over l for every (channel, k1), giving bin
-    k = k1 + M*k2.  Each group holds M or S values, never the whole run.
+    k = k1 + M*k2.  Positions l (then k1) are grouped so that a group holds
+    about ``GROUP_VALUES`` values, and each group is one 2-D numpy FFT; no task
+    ever holds a whole run.
     """
+    ship_package(positioned.sparkSession)
     src = positioned.select(
         "run_id", "channel", F.col("_snap").alias("snap"), F.col("sample_idx").alias("l"),
         F.col(value_col).alias("x"), F.col("_nsnap").alias("n_snaps"), F.col("_len").alias("snap_len"),
-    )
+    ).withColumn("lgrp", F.floor(F.col("l") / F.greatest(F.lit(1), F.floor(F.lit(GROUP_VALUES) / F.col("n_snaps")))))
 
     def first_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("snap")
-        big_m, big_s, l = int(pdf["n_snaps"].iloc[0]), int(pdf["snap_len"].iloc[0]), int(pdf["l"].iloc[0])
-        y = np.fft.fft(pdf["x"].to_numpy(dtype=float), n=big_m)
+        big_m, big_s = int(pdf["n_snaps"].iloc[0]), int(pdf["snap_len"].iloc[0])
+        ls = np.unique(pdf["l"].to_numpy())
+        col = np.searchsorted(ls, pdf["l"].to_numpy())
+        mat = np.zeros((big_m, len(ls)))
+        mat[pdf["snap"].to_numpy(), col] = pdf["x"].to_numpy(dtype=float)
+        y = np.fft.fft(mat, axis=0)
         k1 = np.arange(big_m)
-        y = y * np.exp(-2j * np.pi * l * k1 / (big_m * big_s))
+        y = y * np.exp(-2j * np.pi * np.outer(k1, ls) / (big_m * big_s))
         return pd.DataFrame({
-            "run_id": pdf["run_id"].iloc[0], "channel": pdf["channel"].iloc[0], "l": l, "k1": k1,
-            "re": y.real, "im": y.imag, "n_snaps": big_m, "snap_len": big_s,
+            "run_id": pdf["run_id"].iloc[0], "channel": pdf["channel"].iloc[0],
+            "l": np.tile(ls, big_m), "k1": np.repeat(k1, len(ls)),
+            "re": y.real.ravel(), "im": y.imag.ravel(), "n_snaps": big_m, "snap_len": big_s,
         })
 
-    stage1 = src.groupBy("run_id", "channel", "l").applyInPandas(
+    stage1 = src.groupBy("run_id", "channel", "lgrp").applyInPandas(
         first_pass, "run_id long, channel string, l int, k1 long, re double, im double, n_snaps long, snap_len int"
-    )
+    ).withColumn("kgrp", F.floor(F.col("k1") / F.greatest(F.lit(1), F.floor(F.lit(GROUP_VALUES) / F.col("snap_len")))))
 
     def second_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("l")
-        big_m, big_s, k1 = int(pdf["n_snaps"].iloc[0]), int(pdf["snap_len"].iloc[0]), int(pdf["k1"].iloc[0])
-        z = np.fft.fft(pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy(), n=big_s)
+        big_m, big_s = int(pdf["n_snaps"].iloc[0]), int(pdf["snap_len"].iloc[0])
+        ks = np.unique(pdf["k1"].to_numpy())
+        col = np.searchsorted(ks, pdf["k1"].to_numpy())
+        mat = np.zeros((big_s, len(ks)), dtype=complex)
+        mat[pdf["l"].to_numpy(), col] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
+        z = np.fft.fft(mat, axis=0)
         k2 = np.arange(big_s)
         return pd.DataFrame({
             "run_id": pdf["run_id"].iloc[0], "channel": pdf["channel"].iloc[0],
-            "freq_idx": k1 + big_m * k2, "n_total": big_m * big_s, "magnitude": np.abs(z),
+            "freq_idx": (ks[None, :] + big_m * k2[:, None]).ravel(),
+            "n_total": big_m * big_s, "magnitude": np.abs(z).ravel(),
         })
 
-    stage2 = stage1.groupBy("run_id", "channel", "k1").applyInPandas(
+    stage2 = stage1.groupBy("run_id", "channel", "kgrp").applyInPandas(
         second_pass, "run_id long, channel string, freq_idx long, n_total long, magnitude double"
     )
     rate = runs.select("run_id", F.col("sample_rate_hz").cast("double").alias("_rate"))

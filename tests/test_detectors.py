@@ -42,3 +42,58 @@ def test_knn_blocks_agree_with_brute_force(spark):
             else:
                 assert got[(run, i)] == pytest.approx(want, rel=1e-12)
     assert got[(4, 0)] is None
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up snapshot vectors: one healthy cloud and five far-off faulty rows per run."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for run in (1, 2):
+        x = rng.normal(scale=0.1, size=(200, 4))
+        x[-5:] += 3.0
+        rows += [(run, i, 200, 4, [float(v) for v in x[i]]) for i in range(200)]
+    return spark.createDataFrame(rows, "run_id long, position int, n long, width int, x array<double>").withColumn(
+        "snapshot_time", F.timestamp_seconds(F.col("position") * 600).cast("timestamp_ntz"))
+
+
+def test_each_detector_ranks_planted_faults_first(spark, planted):
+    from rigsight.operators.detectors import suite
+
+    out = suite.detector_suite(planted).where("run_id = 2").collect()
+    by_det = {}
+    for r in out:
+        by_det.setdefault(r.detector, []).append((r.score, r.snapshot_time))
+    assert set(by_det) == set(suite.DETECTOR_NAMES)
+    faulty = {r.snapshot_time for r in planted.where("run_id = 2 AND position >= 195").collect()}
+    for det, scores in by_det.items():
+        top = {t for _, t in sorted(scores, reverse=True)[:5]}
+        assert top == faulty, det
+
+
+def test_stored_models_score_like_fresh_ones(spark, planted):
+    import tempfile
+
+    from rigsight.operators.detectors import suite
+
+    fitted = suite.fit_models(planted, ["histogram", "mcd", "iforest", "cluster"])
+    path = tempfile.mkdtemp(prefix="models-") + "/m"
+    suite.save_models(spark, fitted, path)
+    again = suite.load_models(spark, path)
+    a = {(r.detector, r.snapshot_time): r.score for r in suite.apply_models(planted, fitted).where("run_id = 2").collect()}
+    b = {(r.detector, r.snapshot_time): r.score for r in suite.apply_models(planted, again).where("run_id = 2").collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        assert a[key] == pytest.approx(b[key], rel=1e-12)
+
+
+def test_approx_knn_close_to_exact(spark, planted):
+    from rigsight.operators.detectors import approx_knn
+
+    exact = {(r.run_id, r.snapshot_time): r.score for r in knn.knn_scores(planted).collect()}
+    approx = {(r.run_id, r.snapshot_time): r.score for r in approx_knn.approx_knn_scores(planted).collect()}
+    assert approx.keys() == exact.keys()
+    # candidates are a subset of all rows, so the approximation never undershoots
+    assert all(approx[k] >= exact[k] - 1e-12 for k in exact)
+    close = sum(abs(approx[k] - exact[k]) <= 1e-9 for k in exact)
+    assert close >= 0.8 * len(exact)

@@ -163,6 +163,12 @@ def padded_windows(vectors: DataFrame, seq_len: int = SEQ_LEN, block: int = BLOC
     )
 
 
+def trailing_windows(vectors: DataFrame, seq_len: int = SEQ_LEN, block: int = BLOCK_ROWS) -> DataFrame:
+    """Each vector with up to ``seq_len - 1`` preceding ones: the window that ends at it, unpadded."""
+    rows = _preceding(vectors, seq_len - 1, block)
+    return rows.withColumn("seq", F.concat(F.col("seq"), F.array(F.col("x"))))
+
+
 def vae_training_windows(
     vectors: DataFrame, test: float = 0.3, seq_len: int = SEQ_LEN, block: int = BLOCK_ROWS
 ) -> DataFrame:

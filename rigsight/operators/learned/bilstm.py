@@ -117,6 +117,10 @@ def batch(data: np.ndarray, lo: int, hi: int) -> np.ndarray:
     return data[lo:hi]
 
 
+def take(data: np.ndarray, order: np.ndarray) -> np.ndarray:
+    return data[order]
+
+
 def step(p: dict, x: np.ndarray, carry, hyper: dict, rng: np.random.Generator):
     keep = 1.0 - DROPOUT
     mask = (rng.random((len(x), 1)) < keep) / keep

@@ -17,7 +17,7 @@ plain sequential mini-batch fit.
 
 A model kind is a module with ``init(hyper, rng)``, ``prepare(pdf, hyper)``
 (the group's rows as NumPy arrays, in position order), ``n_items(data)``,
-``batch(data, lo, hi)`` and ``step(params, batch, carry, hyper, rng)``
+``batch(data, lo, hi)``, ``take(data, order)`` (for shuffling) and ``step(params, batch, carry, hyper, rng)``
 returning ``(loss, grads, carry)``; the loss is minimised.
 """
 
@@ -86,6 +86,7 @@ class ModelSpec:
     batch_size: int
     drop_last: bool = False
     seed: int = 0
+    shuffle: bool = False
 
 
 @dataclass
@@ -142,6 +143,8 @@ def _epoch_function(specs: dict[str, ModelSpec], state_bc, epoch: int):
             params, m, v, t = pickle.loads(state[key])
             rng = np.random.default_rng([spec.seed, epoch, shard])
             n = kind.n_items(data)
+            if spec.shuffle:
+                data = kind.take(data, rng.permutation(n))
             carry = None
             loss_sum, batches = 0.0, 0
             for lo in range(0, n, spec.batch_size):
@@ -164,8 +167,12 @@ def _average(parts: list, weights: list[float]) -> dict:
     return {name: sum(w * p[name] for p, w in zip(parts, weights)) / total for name in parts[0]}
 
 
-def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int = SHARD_ROWS) -> FitResult:
-    """Fit every spec for ``epochs`` epochs over its ``data_key`` rows; one Spark job per epoch."""
+def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int = SHARD_ROWS,
+        after_epoch=None) -> FitResult:
+    """Fit every spec for ``epochs`` epochs over its ``data_key`` rows; one Spark job per epoch.
+
+    ``after_epoch(epoch, result)`` runs after each epoch; returning True stops the fit.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     by_key = {s.key: s for s in specs}
@@ -198,6 +205,8 @@ def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int =
             loss = sum(r.loss_sum for r in mine) / batches if batches else float("nan")
             result.losses[key].append(loss)
             result.epochs[key].append({k: a.copy() for k, a in params.items()})
+        if after_epoch is not None and after_epoch(epoch, result):
+            break
     return result
 
 

@@ -52,6 +52,10 @@ def batch(data, lo: int, hi: int):
     return data[0][lo:hi], data[1][lo:hi]
 
 
+def take(data, order: np.ndarray):
+    return data[0][order], data[1][order]
+
+
 def step(params: dict, part, carry, hyper: dict, rng: np.random.Generator):
     phi, y = part
     eps, c, n = hyper.get("epsilon", EPSILON), hyper.get("C", C), float(hyper["n"])

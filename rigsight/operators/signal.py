@@ -245,6 +245,17 @@ def run_spectrum(positioned: DataFrame, runs: DataFrame, value_col: str = "detre
 def pooled_training_set(vectors: DataFrame, test_size: float = 0.6, seq_len: int = SEQ_LEN,
                         block: int = BLOCK_ROWS) -> DataFrame:
     """Per run: min-max scale slots on the leading prefix, pair windows, keep the training pairs."""
+    pairs = scaled_forecast_pairs(vectors, test_size, seq_len, block)
+    m = F.col("n") - F.lit(seq_len)
+    n_test = floor_fraction(m, test_size)
+    return pairs.where((F.col("position") - seq_len) < m - n_test).select(
+        "run_id", "position", "target_time", "seq", "target"
+    )
+
+
+def scaled_forecast_pairs(vectors: DataFrame, test_size: float = 0.6, seq_len: int = SEQ_LEN,
+                          block: int = BLOCK_ROWS) -> DataFrame:
+    """Every run's forecast pairs after min-max scaling on the run's leading prefix, with the run's ``n``."""
     fit = F.col("position") < floor_fraction(F.col("n"), 1.0 - float(test_size))
     slots = vectors.select("run_id", "position", "n", F.posexplode("x").alias("slot", "v"))
     stats = slots.where(fit & F.col("v").isNotNull()).groupBy("run_id", "slot").agg(
@@ -262,11 +273,7 @@ def pooled_training_set(vectors: DataFrame, test_size: float = 0.6, seq_len: int
 
     scaled = vectors.join(packed, "run_id", "left").withColumn("x", F.transform("x", scale)).drop("_st")
     pairs = forecast_windows(scaled.withColumn("width", F.size("x")), seq_len, block)
-    m = F.col("n") - F.lit(seq_len)
-    n_test = floor_fraction(m, test_size)
-    return pairs.join(vectors.select("run_id", "n").distinct(), "run_id").where(
-        (F.col("position") - seq_len) < m - n_test
-    ).select("run_id", "position", "target_time", "seq", "target")
+    return pairs.join(vectors.select("run_id", "n").distinct(), "run_id")
 
 
 def forecaster_blocks(pairs: DataFrame, n_blocks: int = 5, steps: int = 6, bearings: int = N_BEARINGS,

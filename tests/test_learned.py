@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rigsight.operators.learned import augment, bilstm, reconstruction, svr, vae
+from rigsight.operators.learned import augment, bilstm, convlstm, reconstruction, svr, vae
 from rigsight.operators.learned.fitting import ModelSpec, Optimiser, adam_update, fit
 
 
@@ -161,3 +161,14 @@ def test_kernel_regression_fits_held_out_points(spark):
     result = fit(rows, [spec], epochs=40)
     pred = svr.predict(result.epochs["k"][-1], z[500:], hyper)
     assert np.mean(np.abs(pred - y[500:])) < 0.5 * np.mean(np.abs(y[500:] - y[500:].mean()))
+
+
+def test_forecaster_gradients_and_block_layout():
+    rng = np.random.default_rng(8)
+    p = convlstm.init({}, rng)
+    seq, target = rng.random((3, 30, 28)), rng.random((3, 28))
+    mask = (rng.random((3, 5, 70)) < 0.7) / 0.7
+    _, g = convlstm.loss_and_grads(p, seq, target, mask)
+    assert numeric_check(p, lambda: convlstm.loss_and_grads(p, seq, target, mask)[0], g) < 1e-4
+    blocks = convlstm.blocks_of(seq)
+    assert blocks[2, 4, 5, 3, 6] == seq[2, 6 * 4 + 5, 6 * 4 + 3]

@@ -24,27 +24,28 @@ def approx_knn_scores(rows: DataFrame, k: int = K, neighbours: int = 24, project
     width = rows.select(F.max(F.size("x"))).first()[0] or 1
     rng = np.random.default_rng(seed)
     dirs = rng.normal(size=(projections, width))
-    parts = []
-    for t, a in enumerate(dirs):
-        proj = sum(
+
+    def along(a):
+        return sum(
             (F.coalesce(F.try_element_at("x", F.lit(i + 1)), F.lit(0.0)) * F.lit(float(a[i])) for i in range(width)),
             F.lit(0.0),
         )
-        ordered = rank_within(good.withColumn("_proj", proj), ["run_id"], ["_proj", "snapshot_time"], rank_col="_ord")
-        halo = with_halo_blocks(ordered, "_ord", before=neighbours, after=neighbours)
-        frame = block_window(["run_id"], "_ord").rowsBetween(-neighbours, neighbours)
-        near = home_rows(halo.withColumn("_cand", F.collect_list(F.struct("snapshot_time", "x")).over(frame)))
-        dist = F.transform(
-            F.filter("_cand", lambda c: c["snapshot_time"] != F.col("snapshot_time")),
-            lambda c: F.struct(
-                F.sqrt(F.aggregate(F.zip_with("x", c["x"], lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, v: s + v)).alias("d"),
-                c["snapshot_time"].alias("other"),
-            ),
-        )
-        parts.append(near.select("run_id", "snapshot_time", F.inline(dist)))
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
+
+    # one copy of each row per projection; all orderings are ranked and windowed in one pass
+    copies = good.select("run_id", "snapshot_time", "x", F.posexplode(F.array(*[along(a) for a in dirs]))
+                         .alias("_t", "_proj"))
+    ordered = rank_within(copies, ["run_id", "_t"], ["_proj", "snapshot_time"], rank_col="_ord")
+    halo = with_halo_blocks(ordered, "_ord", before=neighbours, after=neighbours)
+    frame = block_window(["run_id", "_t"], "_ord").rowsBetween(-neighbours, neighbours)
+    near = home_rows(halo.withColumn("_cand", F.collect_list(F.struct("snapshot_time", "x")).over(frame)))
+    dist = F.transform(
+        F.filter("_cand", lambda c: c["snapshot_time"] != F.col("snapshot_time")),
+        lambda c: F.struct(
+            F.sqrt(F.aggregate(F.zip_with("x", c["x"], lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, v: s + v)).alias("d"),
+            c["snapshot_time"].alias("other"),
+        ),
+    )
+    cands = near.select("run_id", "snapshot_time", F.inline(dist))
     # the same neighbour found along several projections counts once
     cands = cands.dropDuplicates(["run_id", "snapshot_time", "other"])
     top = cands.groupBy("run_id", "snapshot_time").agg(

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from rigsight.functions.ranking import exact_percentiles
 from rigsight.operators.series import detector_input, load_vectors
+from rigsight.session import stored
 
 CONTAMINATION = 0.05
 SEED = 123
 
 
 def detector_rows(spark: SparkSession, tables_dir: str, train_run: int | None = None) -> DataFrame:
-    """(run_id, snapshot_time, x, position, n, width): filled vectors per run and snapshot."""
-    return detector_input(load_vectors(spark, tables_dir), train_run)
+    """(run_id, snapshot_time, x, position, n, width): filled vectors per run and snapshot.
+
+    Written once to the work folder: every detector reads it several times
+    (fits, thresholds, scores), and none of them should re-clean the raw readings.
+    """
+    return stored(detector_input(load_vectors(spark, tables_dir), train_run), "detector_rows")
 
 
 def training_runs(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from rigsight.operators.detectors.common import SEED, training_runs
 from rigsight.operators.learned import bilstm
 from rigsight.operators.learned.fitting import SHARD_ROWS, FitResult, ModelSpec, Optimiser, fit
 from rigsight.operators.series import load_vectors
-from rigsight.session import fresh_folder, ship_package
+from rigsight.session import ship_package, stored
 
 # The optimiser and loss pairs compared by the experiment grid:
 # (experiment, optimiser, loss).
@@ -237,36 +237,30 @@ def reconstruction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaled_rows(load_vectors(spark, tables_dir))
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    folder = fresh_folder(spark, name)
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def bilstm_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on each layout's scaled training run; the loss of every epoch, best epoch marked."""
-    rows = _stored(spark, reconstruction_rows(spark, tables_dir), "bilstm_rows")
+    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
     result, layouts = fit_reconstruction(rows)
     return history(spark, result, layouts)
 
 
 def bilstm_reconstruction_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruct every snapshot of every run with the best epoch's weights."""
-    rows = _stored(spark, reconstruction_rows(spark, tables_dir), "bilstm_rows")
+    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
     result, layouts = fit_reconstruction(rows)
     return score_rows(rows, best_weights(result, layouts))
 
 
 def bilstm_holdout_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean loss per held-out run and epoch of the default experiment."""
-    rows = _stored(spark, reconstruction_rows(spark, tables_dir), "bilstm_rows")
+    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
     result, layouts = fit_reconstruction(rows)
     return holdout_losses(rows, result, layouts, [DEFAULT_EXPERIMENT]).drop("experiment")
 
 
 def bilstm_experiment_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four optimiser/loss pairs fitted together; per layout and experiment, the losses to compare."""
-    rows = _stored(spark, reconstruction_rows(spark, tables_dir), "bilstm_rows")
+    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
     experiments = [e[0] for e in EXPERIMENTS]
     result, layouts = fit_reconstruction(rows, experiments)
     hist = history(spark, result, layouts)
@@ -286,9 +280,9 @@ def bilstm_experiment_grid_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def reconstruction_alarm_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training run, score all runs, and flag rows at the rounded percentile thresholds."""
-    rows = _stored(spark, reconstruction_rows(spark, tables_dir), "bilstm_rows")
+    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
     result, layouts = fit_reconstruction(rows)
-    scores = _stored(spark, score_rows(rows, best_weights(result, layouts)), "bilstm_scores")
+    scores = stored(score_rows(rows, best_weights(result, layouts)), "bilstm_scores")
     return percentile_alarms(scores).select(
         "run_id", "snapshot_time", "width", "train_run", "loss", "percentile", "threshold", "anomaly"
     )

@@ -33,7 +33,7 @@ from rigsight.operators.learned.fitting import FitResult, ModelSpec, Optimiser,
 from rigsight.operators.learned.reconstruction import complete, filled_rows, layouts_of
 from rigsight.operators.series import SEQ_LEN, load_vectors, trailing_windows, vae_training_windows
 from rigsight.functions.columns import floor_fraction
-from rigsight.session import fresh_folder, ship_package
+from rigsight.session import ship_package, stored
 
 EPOCHS = 100
 BATCH = 10
@@ -51,12 +51,6 @@ STATE_SCHEMA = (
 )
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    folder = fresh_folder(spark, name)
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def _window_counts(windows: DataFrame) -> DataFrame:
     return windows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
 
@@ -226,7 +220,7 @@ def state_based_flags(states: DataFrame, models: dict[int, tuple[dict, dict]], m
 # ---------------------------------------------------------------- jobs
 
 def vae_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, filled_rows(load_vectors(spark, tables_dir)), "vae_rows")
+    return stored(filled_rows(load_vectors(spark, tables_dir)), "vae_rows")
 
 
 _FITS: dict = {}
@@ -283,15 +277,15 @@ def vae_elbo_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_based_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, result, _ = _fitted(spark, tables_dir)
-    states = _stored(spark, latent_states(rows, _final(result)), "vae_states")
+    states = stored(latent_states(rows, _final(result)), "vae_states")
     return state_based_flags(states, fit_threshold(states))
 
 
 def vae_alarm_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: snapshots scored, alarms raised and the first and last alarm time."""
     rows, result, _ = _fitted(spark, tables_dir)
-    states = _stored(spark, latent_states(rows, _final(result)), "vae_states")
-    flags = _stored(spark, state_based_flags(states, fit_threshold(states)), "vae_flags")
+    states = stored(latent_states(rows, _final(result)), "vae_states")
+    flags = stored(state_based_flags(states, fit_threshold(states)), "vae_flags")
     alarm_time = F.when(F.col("anomaly") == 1, F.col("snapshot_time"))
     return flags.groupBy("run_id", "width", "train_run").agg(
         F.count(F.lit(1)).alias("snapshots"),

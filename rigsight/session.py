@@ -35,6 +35,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/rigsight/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str):
+    """Write ``df`` once under the work root and read it back.
+
+    Used where a job reads the same intermediate result many times: the
+    lineage above it runs once, and a lost executor re-reads the files
+    instead of recomputing from the raw tables.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, name)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -2,14 +2,15 @@
 
 Training rows carry a ``data_key`` (which model family trains on them), a
 ``position`` (their order) and ``n`` (the number of rows of that key).  They are
-cut into contiguous chronological shards of at most ``shard_rows`` rows and
-checkpointed to the shared folder, already partitioned by shard, so every
-epoch re-reads them without a shuffle and a lost executor recomputes nothing
-upstream of the checkpoint.
+cut into contiguous chronological shards of ``shard_rows`` rows (at most
+``MAX_SHARDS`` per key) and
+checkpointed to the shared folder with each shard in a partition of its own,
+so every epoch re-reads them without a shuffle, runs one task per shard, and
+a lost executor recomputes nothing upstream of the checkpoint.
 
 One epoch is one Spark job: the current weights and optimiser moments of
-every model travel as a broadcast, each (data_key, shard) group runs its
-mini-batch steps in NumPy in one task, and the driver averages the returned
+every model travel as a broadcast, each shard runs its mini-batch steps in
+NumPy in one task, and the driver averages the returned
 weights and moments, weighted by rows (federated averaging, McMahan et al.
 2017).  Only (shards x models) weight vectors reach the driver, never rows.
 When a key has at most ``shard_rows`` rows it is one shard and the fit is the
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from rigsight.session import ship_package
 
 SHARD_ROWS = 4096
+MAX_SHARDS = 128
 
 EPOCH_SCHEMA = "key string, shard long, rows long, batches long, loss_sum double, state binary"
 
@@ -117,12 +119,57 @@ def kind_module(kind: str):
     return importlib.import_module(f"rigsight.operators.learned.{kind}")
 
 
-def shard_rows(rows: DataFrame, shard_size: int = SHARD_ROWS) -> DataFrame:
-    """Tag contiguous position ranges as shards, partition by shard and checkpoint."""
-    shards = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(float(shard_size)))).cast("long")
+def _partition_keys(spark, n: int) -> dict[int, int]:
+    """For each partition index below ``n``, a long whose hash partitioning sends it there."""
+    found: dict[int, int] = {}
+    size = 64 * n
+    while len(found) < n:
+        picks = spark.range(0, size).select(
+            F.pmod(F.hash(F.col("id")), F.lit(n)).alias("p"), F.col("id")
+        ).groupBy("p").agg(F.min("id").alias("v")).collect()  # at most n rows
+        found = {int(r.p): int(r.v) for r in picks}
+        size *= 4
+    return found
+
+
+def shard_rows(rows: DataFrame, shard_size: int = SHARD_ROWS, max_shards: int = MAX_SHARDS) -> DataFrame:
+    """Tag contiguous position ranges as shards, give each shard its own partition, and checkpoint.
+
+    A key gets ceil(n / shard_size) shards, but never more than ``max_shards``:
+    past that the shards grow instead, so the weights returned to the driver
+    each epoch stay bounded by max_shards x models however large the data is.
+    Each (data_key, shard) group is sent to a partition of its own, so every
+    epoch runs one task per shard, all in parallel and without a shuffle.
+    """
+    spark = rows.sparkSession
+    wanted = F.ceil(F.col("n") / F.lit(float(shard_size)))
+    shards = F.least(F.lit(max_shards), F.greatest(F.lit(1), wanted)).cast("long")
     tagged = rows.withColumn("shard", F.floor(F.col("position") * shards / F.col("n")).cast("long"))
-    n_parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
-    return tagged.repartition(n_parts, "data_key", "shard").checkpoint()
+    groups = sorted(
+        (r.data_key, int(r.shard)) for r in tagged.select("data_key", "shard").distinct().collect()
+    )  # at most max_shards per key
+    n = max(1, len(groups))
+    keys = _partition_keys(spark, n)
+    placement = spark.createDataFrame(
+        [(k, s, keys[i]) for i, (k, s) in enumerate(groups)], "data_key string, shard long, _place long"
+    )
+    placed = tagged.join(F.broadcast(placement), ["data_key", "shard"]).repartition(n, "_place")
+    return placed.drop("_place").checkpoint()
+
+
+def _epoch_partition(specs: dict[str, ModelSpec], state_bc, epoch: int):
+    """Per partition: gather its rows (one shard) and run the epoch on each group in it."""
+    run = _epoch_function(specs, state_bc, epoch)
+
+    def over(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        whole = pd.concat(frames, ignore_index=True)
+        for _, group in whole.groupby(["data_key", "shard"], sort=False):
+            yield run(group)
+
+    return over
 
 
 def _epoch_function(specs: dict[str, ModelSpec], state_bc, epoch: int):
@@ -185,8 +232,8 @@ def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int =
     shards = shard_rows(rows, shard_size)
     for epoch in range(epochs):
         bc = spark.sparkContext.broadcast({k: pickle.dumps(v) for k, v in state.items()})
-        fn = _epoch_function(by_key, bc, epoch)
-        returned = shards.groupBy("data_key", "shard").applyInPandas(fn, EPOCH_SCHEMA).collect()
+        fn = _epoch_partition(by_key, bc, epoch)
+        returned = shards.mapInPandas(fn, EPOCH_SCHEMA).collect()  # one row per shard and model
         bc.unpersist()
         for key in by_key:
             mine = [r for r in returned if r.key == key and r.rows > 0]

@@ -89,15 +89,23 @@ def fit_vae(rows: DataFrame, epochs: int = EPOCHS, shard_size: int = WINDOW_SHAR
 
 
 def window_elbo(params: dict, seqs: np.ndarray, keys: np.ndarray, seed: int = SEED) -> np.ndarray:
-    """ELBO per window (standard normal prior, no dropout, corrupted input), windows along axis 1."""
-    out = np.empty(seqs.shape[1])
-    for j in range(seqs.shape[1]):
+    """ELBO per window (standard normal prior, no dropout, corrupted input), windows along axis 1.
+
+    The corruption and state draws of each window come from a generator seeded
+    by (seed, run, window), so a window's ELBO does not depend on its batch.
+    """
+    steps, count, d = seqs.shape
+    k = params["enc_mu_W"].shape[0]
+    noise = np.empty_like(seqs)
+    eps = np.empty((steps, count, k))
+    for j in range(count):
         rng = np.random.default_rng([seed, int(keys[j, 0]) & 0x7FFFFFFF, int(keys[j, 1])])
-        x = seqs[:, j:j + 1]
-        h0, c0 = vae.zero_state(params, 1)
-        _, _, nll, kl, _ = vae.elbo_terms(params, x, h0, c0, rng, train=False, corrupt=True, progress_prior=False)
-        out[j] = -float((nll + kl).sum())
-    return out
+        noise[:, j] = rng.standard_normal((steps, d))
+        eps[:, j] = rng.standard_normal((steps, k))
+    h0, c0 = vae.zero_state(params, count)
+    _, _, nll, kl, _ = vae.elbo_terms(params, seqs, h0, c0, np.random.default_rng(seed), train=False,
+                                      corrupt=True, progress_prior=False, eps=eps, noise=noise)
+    return -(nll + kl).sum(axis=0)
 
 
 def elbo_by_epoch(windows: DataFrame, result: FitResult) -> DataFrame:
@@ -110,7 +118,7 @@ def elbo_by_epoch(windows: DataFrame, result: FitResult) -> DataFrame:
         per_key = pickle.loads(bc.value)
         for pdf in batches:
             out = []
-            for width, part in pdf.groupby("width"):
+            for (run_id, width), part in pdf.groupby(["run_id", "width"]):
                 epochs = per_key.get(f"w{int(width)}")
                 if not epochs:
                     continue
@@ -118,7 +126,7 @@ def elbo_by_epoch(windows: DataFrame, result: FitResult) -> DataFrame:
                 keys = part[["run_id", "window_idx"]].to_numpy()
                 for e, params in enumerate(epochs):
                     values = window_elbo(params, seqs, keys)
-                    out.append((int(part["run_id"].iloc[0]), int(width), e + 1, float(values.sum()), len(values)))
+                    out.append((int(run_id), int(width), e + 1, float(values.sum()), len(values)))
             if out:
                 yield pd.DataFrame(out, columns=["run_id", "width", "epoch", "elbo_sum", "windows"])
 

@@ -237,24 +237,33 @@ def reconstruction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaled_rows(load_vectors(spark, tables_dir))
 
 
+_FITS: dict = {}
+
+
+def _fitted(spark: SparkSession, tables_dir: str):
+    """Rows and the default experiment's fit; fitted once per Spark application and tables folder."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _FITS:
+        rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
+        _FITS[key] = (rows, *fit_reconstruction(rows))
+    return _FITS[key]
+
+
 def bilstm_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on each layout's scaled training run; the loss of every epoch, best epoch marked."""
-    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
-    result, layouts = fit_reconstruction(rows)
+    _, result, layouts = _fitted(spark, tables_dir)
     return history(spark, result, layouts)
 
 
 def bilstm_reconstruction_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruct every snapshot of every run with the best epoch's weights."""
-    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
-    result, layouts = fit_reconstruction(rows)
+    rows, result, layouts = _fitted(spark, tables_dir)
     return score_rows(rows, best_weights(result, layouts))
 
 
 def bilstm_holdout_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean loss per held-out run and epoch of the default experiment."""
-    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
-    result, layouts = fit_reconstruction(rows)
+    rows, result, layouts = _fitted(spark, tables_dir)
     return holdout_losses(rows, result, layouts, [DEFAULT_EXPERIMENT]).drop("experiment")
 
 
@@ -280,8 +289,7 @@ def bilstm_experiment_grid_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def reconstruction_alarm_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training run, score all runs, and flag rows at the rounded percentile thresholds."""
-    rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
-    result, layouts = fit_reconstruction(rows)
+    rows, result, layouts = _fitted(spark, tables_dir)
     scores = stored(score_rows(rows, best_weights(result, layouts)), "bilstm_scores")
     return percentile_alarms(scores).select(
         "run_id", "snapshot_time", "width", "train_run", "loss", "percentile", "threshold", "anomaly"

@@ -91,8 +91,10 @@ def snapshot_features(waves: DataFrame, runs: DataFrame) -> DataFrame:
     meta = runs.select("run_id", "n_channels", F.col("sample_rate_hz").cast("double").alias("_rate"))
     w = waves.join(meta, "run_id").join(primary, ["n_channels", "channel"])
     n = F.size("samples")
-    mean = F.aggregate("samples", F.lit(0.0), lambda a, x: a + x) / n
-    feats = w.select(
+    # the mean is its own column first: inside the std's lambda it would be re-summed per sample
+    centred = w.withColumn("_mean", F.aggregate("samples", F.lit(0.0), lambda a, x: a + x) / n)
+    mean = F.col("_mean")
+    feats = centred.select(
         "run_id", "snapshot_time", "bearing",
         F.array_max(F.transform("samples", F.abs)).alias("peak"),
         F.sqrt(F.aggregate("samples", F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / n).alias("std"),

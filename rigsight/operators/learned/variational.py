@@ -245,7 +245,11 @@ def _fitted(spark: SparkSession, tables_dir: str):
 
 
 def _final(result: FitResult) -> dict[int, dict]:
-    return {int(k[1:]): v[-1] for k, v in result.epochs.items()}
+    """Final weights per layout; a layout whose training run had no full window is not scored."""
+    return {
+        int(k[1:]): v[-1] for k, v in result.epochs.items()
+        if v and any(np.isfinite(loss) for loss in result.losses[k])
+    }
 
 
 def vae_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

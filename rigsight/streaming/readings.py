@@ -19,6 +19,7 @@ from rigsight.functions.columns import clean_value
 from rigsight.session import fresh_folder
 from rigsight.sources.readings import COLUMNS, KEY, latest_per_key, normalise
 from rigsight.sources.tables import table_path
+from rigsight.streaming.files import parquet_stream
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> None:
@@ -31,11 +32,7 @@ def start_curated_readings_stream(
     spark: SparkSession, source: str, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = parquet_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, table)).option(
         "checkpointLocation", checkpoint
     )

@@ -19,6 +19,7 @@ from rigsight.operators.alarms import vote_counts
 from rigsight.session import fresh_folder
 from rigsight.sources.scores import current_scores
 from rigsight.sources.tables import table_path
+from rigsight.streaming.files import parquet_stream
 
 SCORE_COLUMNS = ["run_id", "snapshot_time", "detector", "score", "is_outlier", "scored_at", "score_id"]
 
@@ -48,12 +49,8 @@ def start_vote_alarm_stream(
     spark: SparkSession, source: str, folder: str, checkpoint: str,
     max_files_per_trigger: int | None = None, quorum: int = 2,
 ) -> StreamingQuery:
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        reader.parquet(source).writeStream
+        parquet_stream(spark, source, max_files_per_trigger).writeStream
         .foreachBatch(lambda df, bid: process_batch(df, bid, folder, quorum))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -14,6 +14,10 @@ def _split_source(spark, folder, name, parts, scratch):
     # shuffle rows so batches arrive in no particular order
     spark.read.parquet(f"{folder}/{name}.parquet").orderBy(F.rand(11)).repartition(parts).write.parquet(src)
     files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    # a file stream takes files in modification-time order; make that the name order
+    base = os.path.getmtime(os.path.join(src, files[0]))
+    for i, f in enumerate(files):
+        os.utime(os.path.join(src, f), (base + i, base + i))
     return src, files
 
 

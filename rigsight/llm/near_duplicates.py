@@ -34,8 +34,8 @@ SKETCH = 32
 SHARED = 14
 #: Estimates from which a document belongs to another's group, and from which that other
 #: document stands for it in a list. A linked pair differs by at most 0.2 in its similarity
-#: to a third document, so the gap keeps such pairs together.
-NEAR, COVERED = 0.3, 0.8
+#: to a third document, so the gap, which allows for errors of the estimate, keeps such pairs together.
+NEAR, COVERED = 0.2, 0.45
 LIST_BLOCK, GROUP_BLOCK = 5000, 1000
 _EMPTY = np.uint32(0xFFFFFFFF)
 

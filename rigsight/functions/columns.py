@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +36,8 @@ def layout_table(spark: SparkSession) -> DataFrame:
 
 
 def norm_name(c: Column) -> Column:
-    """Trim surrounding spaces and lower-case: ' B1_CH1' and 'b1_ch1' are one channel."""
-    return F.lower(F.trim(c))
+    """Trim surrounding white space and lower-case: ' B1_CH1\\t' and 'b1_ch1' are one channel."""
+    return F.lower(F.btrim(c, F.lit(" \t\n\v\f\r")))
 
 
 def bearing_of(channel: Column) -> Column:
@@ -66,7 +64,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def floor_fraction(n: Column, fraction: float) -> Column:
     """floor(n * fraction) in double arithmetic, as a long."""
     return F.floor(n.cast("double") * F.lit(float(fraction))).cast("long")
-
-
-def gaussian_norm() -> float:
-    return math.sqrt(2.0 * math.pi)

@@ -1,7 +1,7 @@
 """Exact order statistics without putting a whole group in one task.
 
 ``rank_within`` numbers the rows of each group in sort order.  A range shuffle
-splits even a very large group across many partitions; each partition's rows
+splits even a very large group across many partitions and is stored; each partition's rows
 are numbered locally and shifted by the row counts of the earlier partitions
 of the same group.  Those counts form a table of at most (partitions + groups)
 rows, so the only extra work is one small aggregate and one join.
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigsight.session import stored
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -47,6 +49,8 @@ def rank_within(
         .withColumn("_rk_part", F.spark_partition_id())
         .withColumn("_rk_row", F.monotonically_increasing_id())
     )
+    # the counts and the rows must see one and the same split, so it is written once
+    ordered = stored(ordered, "ranked-rows")
     per_part = ordered.groupBy("_rk_part", *group_cols).agg(
         F.min("_rk_row").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_count")
     )

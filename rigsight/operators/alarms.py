@@ -151,9 +151,9 @@ def detector_matrix(current: DataFrame, detectors=DETECTORS) -> DataFrame:
 
 
 def export_per_run(df: DataFrame, path: str) -> None:
-    """One CSV folder per run (run_id=...), with a header row, rows in time order."""
+    """One CSV folder per run (run_id=...), days spread over tasks; each file has a header and its rows in time order."""
     (
-        df.repartition("run_id")
+        df.repartition("run_id", F.to_date("snapshot_time"))
         .sortWithinPartitions("run_id", "snapshot_time")
         .write.mode("overwrite")
         .option("header", True)
@@ -181,6 +181,27 @@ def vote_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vote_counts(load_current_scores(spark, tables_dir))
 
 
+def distinct_labels(current: DataFrame) -> DataFrame:
+    """Each label that a detector gave in a run; a missing label counts as one of its own."""
+    return current.select("run_id", "detector", F.col("is_outlier").cast("int").alias("label")).distinct()
+
+
+def distinct_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels per run and detector, to spot detectors that never or always fire."""
+    return distinct_labels(load_current_scores(spark, tables_dir))
+
+
+def unpivot_scores(matrix: DataFrame, detectors=DETECTORS) -> DataFrame:
+    """One row per snapshot and detector from the wide table; null scores stay."""
+    return matrix.select("run_id", "snapshot_time", *(F.col(f"{d}_score").alias(d) for d in detectors)).unpivot(
+        ["run_id", "snapshot_time"], list(detectors), "model", "score")
+
+
+def unpivot_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detector matrix as one long table, six rows per snapshot."""
+    return unpivot_scores(detector_matrix(load_current_scores(spark, tables_dir)))
+
+
 def anomaly_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly_counts(load_current_scores(spark, tables_dir))
 

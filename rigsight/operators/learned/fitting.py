@@ -2,17 +2,15 @@
 
 Training rows carry a ``data_key`` (which model family trains on them), a
 ``position`` (their order) and ``n`` (the number of rows of that key).  They are
-cut into contiguous chronological shards of ``shard_rows`` rows (at most
-``MAX_SHARDS`` per key) and
-checkpointed to the shared folder with each shard in a partition of its own,
+cut into contiguous chronological shards of ``shard_rows`` rows and checkpointed to the shared folder with each shard in a partition of its own,
 so every epoch re-reads them without a shuffle, runs one task per shard, and
 a lost executor recomputes nothing upstream of the checkpoint.
 
 One epoch is one Spark job: the current weights and optimiser moments of
 every model travel as a broadcast, each shard runs its mini-batch steps in
-NumPy in one task, and the driver averages the returned
-weights and moments, weighted by rows (federated averaging, McMahan et al.
-2017).  Only (shards x models) weight vectors reach the driver, never rows.
+NumPy in one task, and the returned weights and moments are averaged, weighted by
+rows (federated averaging, McMahan et al. 2017).  Tasks add them up first, so the
+driver gets ``SUMS`` weight vectors per model at most, whatever the data's size.
 When a key has at most ``shard_rows`` rows it is one shard and the fit is the
 plain sequential mini-batch fit.
 
@@ -36,7 +34,8 @@ from pyspark.sql import functions as F
 from rigsight.session import ship_package
 
 SHARD_ROWS = 4096
-MAX_SHARDS = 128
+# Partial sums of weights that an epoch sends to the driver, at most, per model.
+SUMS = 16
 
 EPOCH_SCHEMA = "key string, shard long, rows long, batches long, loss_sum double, state binary"
 
@@ -86,7 +85,6 @@ class ModelSpec:
     hyper: dict
     optimiser: Optimiser
     batch_size: int
-    drop_last: bool = False
     seed: int = 0
     shuffle: bool = False
 
@@ -119,42 +117,23 @@ def kind_module(kind: str):
     return importlib.import_module(f"rigsight.operators.learned.{kind}")
 
 
-def _partition_keys(spark, n: int) -> dict[int, int]:
-    """For each partition index below ``n``, a long whose hash partitioning sends it there."""
-    found: dict[int, int] = {}
-    size = 64 * n
-    while len(found) < n:
-        picks = spark.range(0, size).select(
-            F.pmod(F.hash(F.col("id")), F.lit(n)).alias("p"), F.col("id")
-        ).groupBy("p").agg(F.min("id").alias("v")).collect()  # at most n rows
-        found = {int(r.p): int(r.v) for r in picks}
-        size *= 4
-    return found
-
-
-def shard_rows(rows: DataFrame, shard_size: int = SHARD_ROWS, max_shards: int = MAX_SHARDS) -> DataFrame:
+def shard_rows(rows: DataFrame, shard_size: int = SHARD_ROWS) -> DataFrame:
     """Tag contiguous position ranges as shards, give each shard its own partition, and checkpoint.
 
-    A key gets ceil(n / shard_size) shards, but never more than ``max_shards``:
-    past that the shards grow instead, so the weights returned to the driver
-    each epoch stay bounded by max_shards x models however large the data is.
-    Each (data_key, shard) group is sent to a partition of its own, so every
-    epoch runs one task per shard, all in parallel and without a shuffle.
+    A key gets ceil(n / shard_size) shards.  Every epoch then runs one task per shard, all in
+    parallel and without a shuffle.
     """
-    spark = rows.sparkSession
-    wanted = F.ceil(F.col("n") / F.lit(float(shard_size)))
-    shards = F.least(F.lit(max_shards), F.greatest(F.lit(1), wanted)).cast("long")
-    tagged = rows.withColumn("shard", F.floor(F.col("position") * shards / F.col("n")).cast("long"))
-    groups = sorted(
-        (r.data_key, int(r.shard)) for r in tagged.select("data_key", "shard").distinct().collect()
-    )  # at most max_shards per key
-    n = max(1, len(groups))
-    keys = _partition_keys(spark, n)
-    placement = spark.createDataFrame(
-        [(k, s, keys[i]) for i, (k, s) in enumerate(groups)], "data_key string, shard long, _place long"
-    )
-    placed = tagged.join(F.broadcast(placement), ["data_key", "shard"]).repartition(n, "_place")
-    return placed.drop("_place").checkpoint()
+    sizes = {r["data_key"]: max(1, -(-r["n"] // shard_size)) for r in rows.groupBy("data_key").agg(F.max("n").alias("n")).collect()}
+    total = max(1, sum(sizes.values()))
+    first, before = [], 0
+    for key, count in sorted(sizes.items()):  # one entry per model family
+        first.append((key, before, count))
+        before += count
+    placement = rows.sparkSession.createDataFrame(first, "data_key string, _first int, _shards int")
+    placed = rows.join(F.broadcast(placement), "data_key").withColumn(
+        "shard", F.floor(F.col("position") * F.col("_shards") / F.col("n")).cast("long"))
+    return placed.withColumn("_place", (F.col("_first") + F.col("shard")).cast("int")).repartitionById(
+        total, "_place").drop("_place", "_first", "_shards").checkpoint()
 
 
 def _epoch_partition(specs: dict[str, ModelSpec], state_bc, epoch: int):
@@ -196,8 +175,6 @@ def _epoch_function(specs: dict[str, ModelSpec], state_bc, epoch: int):
             loss_sum, batches = 0.0, 0
             for lo in range(0, n, spec.batch_size):
                 hi = min(n, lo + spec.batch_size)
-                if spec.drop_last and hi - lo < spec.batch_size:
-                    break
                 loss, grads, carry = kind.step(params, kind.batch(data, lo, hi), carry, spec.hyper, rng)
                 t += 1
                 adam_update(params, grads, m, v, t, spec.optimiser)
@@ -209,9 +186,26 @@ def _epoch_function(specs: dict[str, ModelSpec], state_bc, epoch: int):
     return run
 
 
-def _average(parts: list, weights: list[float]) -> dict:
-    total = float(sum(weights))
-    return {name: sum(w * p[name] for p, w in zip(parts, weights)) / total for name in parts[0]}
+def _added(batches):
+    """Sum the weights, moments and losses of the shards in a partition, per model."""
+    sums: dict[str, list] = {}
+    for batch in batches:
+        for row in batch.itertuples():
+            if not row.rows:
+                continue
+            *parts, t = pickle.loads(row.state)
+            scaled = [{name: row.rows * value for name, value in part.items()} for part in parts]
+            if row.key not in sums:
+                sums[row.key] = [row.rows, row.batches, row.loss_sum, scaled, t]
+                continue
+            own = sums[row.key]
+            own[0], own[1], own[2], own[4] = own[0] + row.rows, own[1] + row.batches, own[2] + row.loss_sum, max(own[4], t)
+            for total, part in zip(own[3], scaled):
+                for name, value in part.items():
+                    total[name] = total[name] + value
+    yield pd.DataFrame(
+        [(key, 0, own[0], own[1], own[2], pickle.dumps((*own[3], own[4]))) for key, own in sums.items()],
+        columns=["key", "shard", "rows", "batches", "loss_sum", "state"])
 
 
 def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int = SHARD_ROWS,
@@ -233,7 +227,7 @@ def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int =
     for epoch in range(epochs):
         bc = spark.sparkContext.broadcast({k: pickle.dumps(v) for k, v in state.items()})
         fn = _epoch_partition(by_key, bc, epoch)
-        returned = shards.mapInPandas(fn, EPOCH_SCHEMA).collect()  # one row per shard and model
+        returned = shards.mapInPandas(fn, EPOCH_SCHEMA).repartition(SUMS).mapInPandas(_added, EPOCH_SCHEMA).collect()
         bc.unpersist()
         for key in by_key:
             mine = [r for r in returned if r.key == key and r.rows > 0]
@@ -242,10 +236,8 @@ def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int =
                 result.epochs[key].append(state[key][0])
                 continue
             unpacked = [pickle.loads(r.state) for r in mine]
-            w = [float(r.rows) for r in mine]
-            params = _average([u[0] for u in unpacked], w)
-            m = _average([u[1] for u in unpacked], w)
-            v = _average([u[2] for u in unpacked], w)
+            rows_seen = float(sum(r.rows for r in mine))
+            params, m, v = ({name: sum(u[i][name] for u in unpacked) / rows_seen for name in unpacked[0][i]} for i in range(3))
             t = max(u[3] for u in unpacked)
             state[key] = (params, m, v, t)
             batches = sum(r.batches for r in mine)
@@ -256,13 +248,3 @@ def fit(rows: DataFrame, specs: list[ModelSpec], epochs: int, shard_size: int =
             break
     return result
 
-
-def weights_table(spark, result: FitResult, keys_schema: str, key_values) -> DataFrame:
-    """(model keys..., epoch, train_loss, best, weights binary): every epoch's weights as a table."""
-    rows = []
-    for key, per_epoch in result.epochs.items():
-        best = result.best_epoch(key)
-        for e, params in enumerate(per_epoch):
-            rows.append((*key_values(key), e + 1, float(result.losses[key][e]), e == best, pickle.dumps(params)))
-    schema = f"{keys_schema}, epoch int, train_loss double, best boolean, weights binary"
-    return spark.createDataFrame(rows, schema)

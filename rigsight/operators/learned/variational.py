@@ -82,7 +82,7 @@ def fit_vae(rows: DataFrame, epochs: int = EPOCHS, shard_size: int = WINDOW_SHAR
     layouts = layouts_of(rows)
     specs = [
         ModelSpec(key=f"w{w}", data_key=f"w{w}", kind="vae", hyper={"width": w},
-                  optimiser=Optimiser(lr=RATE), batch_size=BATCH, drop_last=True, seed=SEED)
+                  optimiser=Optimiser(lr=RATE), batch_size=BATCH, seed=SEED)
         for w, _ in layouts
     ]
     return fit(training_windows(rows), specs, epochs, shard_size), layouts

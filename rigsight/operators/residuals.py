@@ -87,12 +87,15 @@ def residual_alarms(res: DataFrame, test_size: float = 0.6, k: float = 3.0) -> D
 
 def alarm_density(alarms: DataFrame, window: int = 30, block: int = BLOCK_ROWS) -> DataFrame:
     """Per bearing, level-one alarms at positions t-W .. t-1 over (W * channels of the bearing)."""
-    per_pos = alarms.withColumn("bearing", bearing_of(F.col("channel"))).groupBy(
+    hits = alarms.withColumn("bearing", bearing_of(F.col("channel"))).groupBy(
         *MODEL_KEY, "bearing", "snapshot_time", "position"
     ).agg(F.sum(F.when(F.col("alarm"), 1).otherwise(0)).alias("_hits"))
     width = alarms.withColumn("bearing", bearing_of(F.col("channel"))).groupBy(*MODEL_KEY, "bearing").agg(
         F.countDistinct("channel").alias("_c")
     )
+    # a bearing without a reading at a snapshot still has a density there
+    every = alarms.select(*MODEL_KEY, "snapshot_time", "position").distinct().join(width.drop("_c"), MODEL_KEY)
+    per_pos = every.join(hits, [*MODEL_KEY, "bearing", "snapshot_time", "position"], "left").fillna(0, ["_hits"])
     halo = with_halo_blocks(per_pos, "position", before=window, after=0, block=block)
     frame = (
         Window.partitionBy(*MODEL_KEY, "bearing", "_blk")
@@ -190,6 +193,16 @@ def row_huber_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_huber(load_residuals(spark, tables_dir))
 
 
+def constant_flags(losses: DataFrame, constant: float = 0.01) -> DataFrame:
+    """Flag losses above one constant that holds for all runs and model versions."""
+    return losses.withColumn("anomaly", F.coalesce(F.col("loss") > constant, F.lit(False)).cast("int"))
+
+
+def constant_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots whose mean absolute reconstruction loss exceeds 0.01."""
+    return constant_flags(row_mae(load_residuals(spark, tables_dir)))
+
+
 def percentile_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return percentile_flags(row_mae(load_residuals(spark, tables_dir)))
 
@@ -278,16 +291,17 @@ RESIDUAL_ALARMS_SQL = "WITH" + RESIDUAL_ALARMS_CTE + """
 SELECT run_id, model_version, snapshot_time, channel, residual, boundary, alarm FROM alarms"""
 
 DENSITY_CTE = RESIDUAL_ALARMS_CTE + """,
-hits AS (
-    SELECT run_id, model_version, regexp_extract(channel, '^b(\\d+)', 1)::INTEGER AS bearing,
-           snapshot_time, position, sum(CASE WHEN alarm THEN 1 ELSE 0 END) AS h
-    FROM alarms GROUP BY ALL
-),
 width AS (
     SELECT run_id, model_version, regexp_extract(channel, '^b(\\d+)', 1)::INTEGER AS bearing,
            count(DISTINCT channel) AS c
     FROM alarms GROUP BY ALL
 ),
+hits AS (
+    SELECT p.run_id, p.model_version, w.bearing, p.snapshot_time, p.position,
+           (SELECT count(*) FROM alarms a WHERE a.alarm AND a.run_id = p.run_id AND a.model_version = p.model_version
+            AND a.position = p.position AND regexp_extract(a.channel, '^b(\\d+)', 1)::INTEGER = w.bearing) AS h
+    FROM (SELECT DISTINCT run_id, model_version, snapshot_time, position FROM alarms) p JOIN width w USING (run_id, model_version)
+),
 dens AS (
     SELECT h.run_id, h.model_version, h.bearing, h.snapshot_time,
            coalesce(sum(h.h) OVER (PARTITION BY h.run_id, h.model_version, h.bearing ORDER BY h.position

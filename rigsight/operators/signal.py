@@ -39,7 +39,7 @@ def mean_abs_series(waves: DataFrame) -> DataFrame:
 def export_series(series: DataFrame, path: str) -> None:
     """One CSV folder per run, time first, with a header row."""
     (
-        series.repartition("run_id")
+        series.repartition("run_id", F.to_date("snapshot_time"))
         .sortWithinPartitions("run_id", "snapshot_time", "channel")
         .select("run_id", "snapshot_time", "channel", "value")
         .write.mode("overwrite").option("header", True).partitionBy("run_id").csv(path)

@@ -20,6 +20,8 @@ SCORE_PERCENTILES = [(50, 0.50), (90, 0.90), (95, 0.95), (99, 0.99)]
 POOLED_QUANTILES = [i / 100 for i in range(80, 100)]
 HIST_BINS = 30
 DENSITY_GRID = 200
+# Ranks at which a quantile sketch is read; half a step is a quarter of a thousandth.
+RANK_STEPS = 2000
 
 
 def score_percentiles(current: DataFrame) -> DataFrame:
@@ -27,17 +29,21 @@ def score_percentiles(current: DataFrame) -> DataFrame:
     return exact_percentiles(current, ["run_id", "detector"], "score", SCORE_PERCENTILES)
 
 
-def approx_score_percentiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Sketch-based percentiles; each value is one of the group's scores, rank error <= n/accuracy."""
-    fracs = F.array(*[F.lit(f) for _, f in SCORE_PERCENTILES])
-    agg = current.groupBy("run_id", "detector").agg(
-        F.percentile_approx("score", fracs, accuracy).alias("_v")
-    )
-    labels = F.array(*[F.lit(p) for p, _ in SCORE_PERCENTILES])
-    return agg.select(
-        "run_id", "detector",
-        F.inline(F.arrays_zip(labels.alias("p"), F.col("_v").alias("value"))),
-    ).select("run_id", "detector", F.col("p").cast("int"), F.col("value").cast("double"))
+def approx_score_percentiles(current: DataFrame, size: int = 8192) -> DataFrame:
+    """Sketch-based percentiles; each value is one of the group's scores, next to the wanted rank.
+
+    The sketch keeps about ``size`` scores per group, which holds the rank error well under a
+    thousandth of the group; groups up to that size are exact.
+    """
+    agg = current.where(F.col("score").isNotNull()).groupBy("run_id", "detector").agg(
+        F.kll_sketch_agg_double("score", F.lit(size)).alias("_sketch"), F.count("*").alias("_n"))
+    # Spark takes only constant ranks, so a fine grid of quantiles is read and each group picks its own
+    grid = F.kll_sketch_get_quantile_double("_sketch", F.lit([step / RANK_STEPS for step in range(RANK_STEPS + 1)]))
+    wanted = F.inline(F.array(*[F.struct(F.lit(p).alias("p"), F.lit(f).alias("_f")) for p, f in SCORE_PERCENTILES]))
+    rank = (F.round(F.col("_f") * (F.col("_n") - 1)) + 0.5) / F.col("_n")
+    return agg.select("run_id", "detector", "_n", grid.alias("_grid"), wanted).select(
+        "run_id", "detector", F.col("p").cast("int").alias("p"),
+        F.get("_grid", F.round(rank * RANK_STEPS).cast("int")).alias("value"))
 
 
 def pooled_quantiles(clean: DataFrame) -> DataFrame:

@@ -41,10 +41,10 @@ def refresh_features(spark: SparkSession, files: DataFrame, runs: DataFrame, sto
     todo = files if done is None else files.join(done, "run_id", "left_anti")
     waves, _ = ingest(todo, runs)
     feats = snapshot_features(waves, runs).select(*FEATURE_COLUMNS)
-    writer = feats.repartition("run_id").write.partitionBy("run_id")
-    if force or done is None:
+    writer = feats.repartition("run_id", F.to_date("snapshot_time")).write.partitionBy("run_id")
+    if force:
         writer.mode("overwrite").parquet(store)
-    else:
+    else:  # each run appears whole or not at all, also in the first write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store)
     return spark.read.parquet(store).select(*FEATURE_COLUMNS)
 

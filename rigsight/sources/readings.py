@@ -59,7 +59,7 @@ def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_curated(clean: DataFrame, path: str) -> None:
     """Store the curated table partitioned by run; rewrites only the runs present."""
     (
-        clean.repartition("run_id")
+        clean.repartition("run_id", F.to_date("snapshot_time"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")

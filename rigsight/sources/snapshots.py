@@ -19,9 +19,9 @@ from rigsight.session import fresh_folder
 from rigsight.sources.tables import read_table
 
 # A snapshot file name: year.month.day.hour.minute.second, nothing else.
-NAME_PATTERN = r"^(\d{4})\.(\d{2})\.(\d{2})\.(\d{2})\.(\d{2})\.(\d{2})$"
+NAME_PATTERN = r"^(\d{4})\.(\d{2})\.(\d{2})\.(\d{2})\.(\d{2})\.(\d{2})\z"
 # A sample cell: optional sign, digits with an optional point, optional exponent.
-CELL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+CELL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 MAX_DOUBLE = 1.7976931348623157e308
 
 WAVEFORM_COLUMNS = ["run_id", "snapshot_time", "channel", "file_id", "samples"]

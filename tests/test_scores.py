@@ -48,5 +48,5 @@ def test_approx_percentiles_within_rank_bound(spark, sf001):
         assert r.value in xs
         target = r.p / 100 * (n - 1)
         ranks = [i for i, v in enumerate(xs) if v == r.value]
-        # the sketch may pick either neighbour of a fractional rank
-        assert min(abs(i - target) for i in ranks) <= max(n / 1000, 1.0)
+        nearest = min(abs(i - target) for i in range(n))  # a small group may have no closer rank
+        assert min(abs(i - target) for i in ranks) <= max(n / 1000, nearest + 1e-9)

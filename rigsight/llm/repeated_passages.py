@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +30,44 @@ RUN_WINDOWS = 256
 #: Distinct passages that one shard indexes, about.
 SHARD_PASSAGES = 20_000
 
-_RUN = "run_key long, doc_id long, start int, windows int, content long, n_words int, repeats boolean"
+_RUN = "run_key long, doc_id long, start int, windows int, content long, n_words int"
+
+
+def _smallest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` neighbours, from those of 2, 4, 8 ... neighbours."""
+    reach = 1
+    while 2 * reach <= size:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[: len(values) - size + reach], values[size - reach :])
+
+
+def _cut_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first window and number of windows of each run of a text with these word hashes."""
+    keys = _smallest(shingle_hashes(hashes, KEY_WORDS), WINDOW - KEY_WORDS + 1)
+    starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1]
+    sizes = np.diff(np.r_[starts, len(keys)])
+    if sizes.max() > RUN_WINDOWS:
+        starts = np.concatenate([np.arange(a, a + n, RUN_WINDOWS) for a, n in zip(starts, sizes)])
+        sizes = np.diff(np.r_[starts, len(keys)])
+    return keys[starts].view(np.int64), starts, sizes
+
+
+def _run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key of every run, and whether one of its windows occurs again in the same text."""
+    schema = pa.schema([("run_key", pa.int64()), ("repeats", pa.bool_())])
+    for batch in batches:
+        for text in batch["text"]:
+            hashes = word_hashes(text.as_py().encode().split())
+            if len(hashes) >= WINDOW:
+                keys, starts, _ = _cut_runs(hashes)
+                _, which, counts = np.unique(shingle_hashes(hashes, WINDOW), return_inverse=True, return_counts=True)
+                repeats = np.logical_or.reduceat(counts[which] > 1, starts)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(repeats)], schema=schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.bool_()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
     schema = pa.schema([(part.split()[0], kind) for part, kind in zip(_RUN.split(", "), kinds)])
     for batch in batches:
         parts: list[list[np.ndarray]] = []
@@ -43,18 +75,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = word_hashes(text.as_py().encode().split())
             if len(hashes) < WINDOW:
                 continue
-            keys = sliding_window_view(shingle_hashes(hashes, KEY_WORDS), WINDOW - KEY_WORDS + 1).min(axis=1)
-            starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1]
-            sizes = np.diff(np.r_[starts, len(keys)])
-            if sizes.max() > RUN_WINDOWS:
-                starts = np.concatenate([np.arange(a, a + n, RUN_WINDOWS) for a, n in zip(starts, sizes)])
-                sizes = np.diff(np.r_[starts, len(keys)])
-            _, which, counts = np.unique(shingle_hashes(hashes, WINDOW), return_inverse=True, return_counts=True)
+            keys, starts, sizes = _cut_runs(hashes)
             data = memoryview(hashes.tobytes())
             content = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * (a + n + WINDOW - 1)]) for a, n in zip(starts.tolist(), sizes.tolist())]
-            parts.append([keys[starts].view(np.int64), np.full(len(starts), doc_id), starts, sizes,
-                          np.array(content, dtype=np.uint64).view(np.int64), np.full(len(starts), len(hashes)),
-                          np.logical_or.reduceat(counts[which] > 1, starts)])
+            parts.append([keys, np.full(len(starts), doc_id), starts, sizes, np.array(content, dtype=np.uint64).view(np.int64),
+                          np.full(len(starts), len(hashes))])
         if parts:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(column)).cast(kind) for column, kind in zip(zip(*parts), kinds)], schema=schema)
@@ -141,9 +166,9 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     doc_id, or before in the same one.  Stretches may overlap.  ``n_words`` is the document's length.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    runs = texts.mapInArrow(_runs, _RUN)
-    shared = runs.groupBy("run_key").agg(F.count("*").alias("n"), F.max("repeats").alias("again")).where("n > 1 OR again").select("run_key")
-    runs = stored(runs.drop("repeats").join(shared, "run_key"), "runs")
+    shared = texts.select("text").mapInArrow(_run_keys, "run_key long, repeats boolean").groupBy("run_key").agg(
+        F.count("*").alias("n"), F.max("repeats").alias("again")).where("n > 1 OR again").select("run_key")
+    runs = stored(texts.mapInArrow(_runs, _RUN).join(shared, "run_key"), "runs")
     passages = runs.groupBy("run_key", "content").agg(
         F.min(F.struct("doc_id", "start", "windows", "n_words")).alias("first"), F.count("*").alias("copies"))
     asked = passages.groupBy("first.doc_id").agg(F.collect_list(F.struct(

@@ -20,16 +20,29 @@ def word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.array([digest(word) for word in words], dtype=np.uint64)
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    both = left * _STEP + right
+    return (both ^ (both >> np.uint64(29))) * _MIX
+
+
 def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` words, in text order (none if there are fewer)."""
+    """Hash of every run of ``length`` words, in text order (none if there are fewer).
+
+    Runs are put together from runs of 1, 2, 4, 8 ... words, so long ones cost little more.
+    """
     count = len(hashes) - length + 1
     if count <= 0:
         return np.empty(0, dtype=np.uint64)
-    joined = np.zeros(count, dtype=np.uint64)
-    for shift in range(length):
-        joined = joined * _STEP + hashes[shift : shift + count]
-        joined = (joined ^ (joined >> np.uint64(29))) * _MIX
-    return joined ^ (joined >> np.uint64(32))
+    power, size, done = hashes, 1, 0
+    found = np.zeros(count, dtype=np.uint64)
+    while done < length:
+        if length & size:
+            found = _joined(found, power[done : done + count])
+            done += size
+        if 2 * size <= length:
+            power = _joined(power[:-size], power[size:])
+        size *= 2
+    return found ^ (found >> np.uint64(32))
 
 
 def shingle_set(text: str | None, length: int) -> np.ndarray:

@@ -73,8 +73,8 @@ def _union_estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _groups_from_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(hub, node) for every document near the hub of one of its lists.
 
-    In each list the smallest node left becomes a hub; nodes that it covers leave the
-    list, and the rest go on to the next hub.
+    In each list the node that shares most with the others becomes a hub; nodes that it
+    covers leave the list, and the rest go on to the next hub.
     """
     schema = pa.schema([("hub", pa.int64()), ("node", pa.int64())])
     for batch in batches:
@@ -83,11 +83,14 @@ def _groups_from_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         sizes = np.asarray(column.value_lengths())
         which = np.repeat(np.arange(len(sizes)), sizes)
         nodes = np.asarray(entries.field("node"))
-        order = np.lexsort((nodes, which))
-        which, nodes = which[order], nodes[order]
-        signatures = np.full((len(order), SKETCH), _EMPTY, dtype=np.uint32)
-        for row, source in enumerate(entries.field("signature").take(pa.array(order)).to_pylist()):
+        signatures = np.full((len(nodes), SKETCH), _EMPTY, dtype=np.uint32)
+        for row, source in enumerate(entries.field("signature").to_pylist()):
             signatures[row, : len(source) // 4] = np.frombuffer(source, dtype="<u4")
+        held = (which[:, None].astype(np.uint64) << np.uint64(32)) | signatures
+        _, value, holders = np.unique(held, return_inverse=True, return_counts=True)
+        central = np.where(signatures == _EMPTY, 0, holders[value].reshape(signatures.shape)).sum(axis=1)
+        order = np.lexsort((nodes, -central, which))
+        which, nodes, signatures = which[order], nodes[order], signatures[order]
         left = np.arange(len(order))
         found: list[np.ndarray] = []
         while len(left):

@@ -19,7 +19,7 @@ from rigsight.llm.vocabulary import Vocabulary, opened, shared_file
 from rigsight.session import ship_package
 from rigsight.sources.tables import read_table
 
-#: Words whose ids a Python worker remembers; it starts afresh beyond that.
+#: Words, and stretches between spaces, whose ids a Python worker remembers; it starts afresh beyond that.
 REMEMBERED = 1 << 19
 
 
@@ -29,36 +29,43 @@ def merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     count = len(symbols)
     leaves = 1 << max(0, count - 1).bit_length()
     none = len(ranks) * leaves
-    tree = [none] * (2 * leaves)
+    rank_of = ranks.get
     following, previous = list(range(1, count + 1)), list(range(-1, count - 1))
 
-    def leaf(at: int) -> int:
-        after = following[at]
-        return ranks.get((symbols[at], symbols[after]), len(ranks)) * leaves + at if after < count else none
+    # a leaf holds its pair's rank and then its place, so the root is the leftmost pair of lowest rank
+    tree = [none] * (2 * leaves)
+    tree[leaves : leaves + count - 1] = [
+        rank_of(pair, len(ranks)) * leaves + at for at, pair in enumerate(zip(symbols, symbols[1:]))]
+    for node in range(leaves - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
     def update(at: int, value: int) -> None:
         node = leaves + at
         tree[node] = value
         while node > 1:
+            beside = tree[node ^ 1]
+            if beside < value:
+                value = beside
             node >>= 1
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            if tree[node] == value:
+                return
+            tree[node] = value
 
-    for at in range(count):
-        tree[leaves + at] = leaf(at)
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
     while tree[1] < none:
         at = tree[1] % leaves
         gone = following[at]
-        symbols[at] += symbols[gone]
+        symbols[at] = joined = symbols[at] + symbols[gone]
         symbols[gone] = ""
         following[at] = after = following[gone]
+        update(gone, none)
         if after < count:
             previous[after] = at
-        update(gone, none)
-        update(at, leaf(at))
-        if previous[at] >= 0:
-            update(previous[at], leaf(previous[at]))
+            update(at, rank_of((joined, symbols[after]), len(ranks)) * leaves + at)
+        else:
+            update(at, none)
+        before = previous[at]
+        if before >= 0:
+            update(before, rank_of((symbols[before], joined), len(ranks)) * leaves + before)
     return [symbol for symbol in symbols if symbol]
 
 
@@ -76,19 +83,37 @@ class _WordIds(dict):
         return packed
 
 
+class _StretchIds(dict):
+    """Ids of each stretch between two spaces met so far.  No word of the vocabulary holds a space."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary, self.words = vocabulary, _WordIds(vocabulary)
+
+    def __missing__(self, stretch: str) -> bytes:
+        self[stretch] = packed = b"".join(map(self.words.__getitem__, self.vocabulary.pattern.findall(stretch)))
+        return packed
+
+    def forget(self) -> None:
+        """Start afresh once too many are remembered."""
+        if max(len(self), len(self.words)) > REMEMBERED:
+            self.clear()
+            self.words.clear()
+
+
 def _normal(text: str, vocabulary: Vocabulary) -> str:
     """Composed characters in lower case, letter by letter, if the vocabulary folds case."""
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() if vocabulary.folds_case else text
 
 
-def encoded(text: str, words: _WordIds) -> bytes:
-    vocabulary = words.vocabulary
+def encoded(text: str, stretches: _StretchIds) -> bytes:
+    vocabulary = stretches.vocabulary
     found = []
     for part in vocabulary.special_pattern.split(text):
         if part in vocabulary.special:
             found.append(np.array([vocabulary.special[part]], dtype="<u4").tobytes())
         else:
-            found += map(words.__getitem__, vocabulary.pattern.findall(_normal(part, vocabulary)))
+            found += map(stretches.__getitem__, _normal(part, vocabulary).split(" "))
     return b"".join(found)
 
 
@@ -97,7 +122,7 @@ def decoded(ids: bytes, vocabulary: Vocabulary) -> str:
     return " ".join(map(vocabulary.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-_WORDS: list[_WordIds] = []
+_MET: list[_StretchIds] = []
 
 
 def _encode_and_decode(content):
@@ -105,18 +130,17 @@ def _encode_and_decode(content):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = opened(content)
-        if not _WORDS or _WORDS[0].vocabulary is not vocabulary:
-            _WORDS[:] = [_WordIds(vocabulary)]
-        words = _WORDS[0]
+        if not _MET or _MET[0].vocabulary is not vocabulary:
+            _MET[:] = [_StretchIds(vocabulary)]
+        stretches = _MET[0]
         for batch in batches:
             for start in range(0, batch.num_rows, 500):  # the output is several times the input
                 part = batch.slice(start, 500)
-                ids = [encoded(text.as_py() or "", words) for text in part["text"]]
+                ids = [encoded(text.as_py() or "", stretches) for text in part["text"]]
                 texts = [decoded(own, vocabulary) for own in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(ids, pa.binary()), pa.array(texts, pa.string())], schema=schema)
-                if len(words) > REMEMBERED:
-                    words.clear()
+                stretches.forget()
 
     return run
 

@@ -85,14 +85,18 @@ def residual_alarms(res: DataFrame, test_size: float = 0.6, k: float = 3.0) -> D
     )
 
 
-def alarm_density(alarms: DataFrame, window: int = 30, block: int = BLOCK_ROWS) -> DataFrame:
-    """Per bearing, level-one alarms at positions t-W .. t-1 over (W * channels of the bearing)."""
+def _bearing_channels(alarms: DataFrame) -> DataFrame:
+    """Number of channels of each bearing of a run."""
+    return alarms.withColumn("bearing", bearing_of(F.col("channel"))).groupBy(*MODEL_KEY, "bearing").agg(
+        F.countDistinct("channel").alias("_c")
+    )
+
+
+def _density(alarms: DataFrame, width: DataFrame, window: int, block: int) -> DataFrame:
+    """Density at every position of ``alarms`` for each bearing in ``width``."""
     hits = alarms.withColumn("bearing", bearing_of(F.col("channel"))).groupBy(
         *MODEL_KEY, "bearing", "snapshot_time", "position"
     ).agg(F.sum(F.when(F.col("alarm"), 1).otherwise(0)).alias("_hits"))
-    width = alarms.withColumn("bearing", bearing_of(F.col("channel"))).groupBy(*MODEL_KEY, "bearing").agg(
-        F.countDistinct("channel").alias("_c")
-    )
     # a bearing without a reading at a snapshot still has a density there
     every = alarms.select(*MODEL_KEY, "snapshot_time", "position").distinct().join(width.drop("_c"), MODEL_KEY)
     per_pos = every.join(hits, [*MODEL_KEY, "bearing", "snapshot_time", "position"], "left").fillna(0, ["_hits"])
@@ -105,11 +109,35 @@ def alarm_density(alarms: DataFrame, window: int = 30, block: int = BLOCK_ROWS)
     summed = home_rows(halo.withColumn("_prev", F.sum("_hits").over(frame)))
     out = summed.join(width, [*MODEL_KEY, "bearing"])
     return out.select(
-        *MODEL_KEY, F.col("bearing").cast("int"), "snapshot_time",
+        *MODEL_KEY, F.col("bearing").cast("int"), "snapshot_time", F.col("position").cast("int").alias("slice_position"),
         (F.coalesce(F.col("_prev"), F.lit(0)).cast("double") / (F.lit(window) * F.col("_c"))).alias("density"),
     )
 
 
+def alarm_density(alarms: DataFrame, window: int = 30, block: int = BLOCK_ROWS) -> DataFrame:
+    """Per bearing, level-one alarms at positions t-W .. t-1 over (W * channels of the bearing)."""
+    return _density(alarms, _bearing_channels(alarms), window, block).drop("slice_position")
+
+
+def slice_series(alarms: DataFrame, start: int = -1000, stop: int | None = None, bearings: list[int] | None = None,
+                 window: int = 30, block: int = BLOCK_ROWS) -> DataFrame:
+    """Alarm density over the snapshots from ``start`` to before ``stop``, as if the run held no others.
+
+    Negative ends count from the run's end.  ``bearings`` keeps only those bearings.
+    """
+    sizes = alarms.groupBy(*MODEL_KEY).agg((F.max("position") + 1).alias("_n"))
+
+    def place(at: int):
+        return F.greatest(F.col("_n") + at, F.lit(0)) if at < 0 else F.lit(at)
+
+    last = F.col("_n") if stop is None else place(stop)
+    kept = alarms.join(sizes, MODEL_KEY).where((F.col("position") >= place(start)) & (F.col("position") < last))
+    width = _bearing_channels(alarms)
+    if bearings is not None:
+        width = width.where(F.col("bearing").isin(bearings))
+    return _density(kept.withColumn("position", F.col("position") - place(start)), width, window, block)
+
+
 def first_sustained_alarms(density: DataFrame, k: int = 10, level: float = 0.5) -> DataFrame:
     """Per run, model and bearing, the first ``k`` snapshots with density above ``level``."""
     w = Window.partitionBy(*MODEL_KEY, "bearing").orderBy("snapshot_time")
@@ -211,6 +239,12 @@ def residual_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return residual_alarms(load_residuals(spark, tables_dir)).drop("position")
 
 
+def slice_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarm density over the last thousand snapshots of each run."""
+    return slice_series(residual_alarms(load_residuals(spark, tables_dir))).select(
+        *MODEL_KEY, "bearing", "snapshot_time", "slice_position", "density")
+
+
 def alarm_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarm_density(residual_alarms(load_residuals(spark, tables_dir)))
 

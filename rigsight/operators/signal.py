@@ -21,7 +21,7 @@ from rigsight.functions.frames import BLOCK_ROWS
 from rigsight.functions.ranking import dense_positions
 from rigsight.operators.series import SEQ_LEN, forecast_windows
 from rigsight.session import fresh_folder, ship_package
-from rigsight.sources.snapshots import ACCEPTED_CTE, LONG_CTE, accepted_waveforms, read_snapshots_long
+from rigsight.sources.snapshots import ACCEPTED_CTE, LONG_CTE, accepted_waveforms, ingest, read_snapshots_long
 from rigsight.sources.tables import read_table
 
 # Frequency band edges in Hz; band i covers (edge[i], edge[i+1]].
@@ -255,6 +255,23 @@ def pooled_training_set(vectors: DataFrame, test_size: float = 0.6, seq_len: int
     )
 
 
+def split_windows(vectors: DataFrame, test_size: float = 0.6, seq_len: int = SEQ_LEN,
+                  block: int = BLOCK_ROWS) -> DataFrame:
+    """Every run's scaled forecast pairs in time order, the last part of them marked as test."""
+    m = F.col("n") - F.lit(seq_len)
+    train = (F.col("position") - seq_len) < m - floor_fraction(m, test_size)
+    return scaled_forecast_pairs(vectors, test_size, seq_len, block).select(
+        "run_id", "position", "target_time", F.when(train, "train").otherwise("test").alias("split"), "seq", "target")
+
+
+def series_position(positioned: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each sample's position in its run and the recorded time up to it; pauses do not count."""
+    rates = runs.select("run_id", "sample_rate_hz")
+    return positioned.join(rates, "run_id").select(
+        "run_id", "snapshot_time", "channel", "sample_idx", F.col("p").cast("long").alias("position"),
+        (F.col("p") / F.col("sample_rate_hz")).alias("elapsed_s"))
+
+
 def scaled_forecast_pairs(vectors: DataFrame, test_size: float = 0.6, seq_len: int = SEQ_LEN,
                           block: int = BLOCK_ROWS) -> DataFrame:
     """Every run's forecast pairs after min-max scaling on the run's leading prefix, with the run's ``n``."""
@@ -341,8 +358,23 @@ def run_spectrum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_spectrum(detrend(_positioned(spark, tables_dir)), read_table(spark, tables_dir, "test_runs"))
 
 
+def series_position_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number the raw samples of every run and give the recorded time at each."""
+    return series_position(_positioned(spark, tables_dir), read_table(spark, tables_dir, "test_runs"))
+
+
+def split_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and test windows of all archived runs, so that whole runs can be scored again."""
+    runs = read_table(spark, tables_dir, "archive_runs")
+    waves, _ = ingest(read_table(spark, tables_dir, "archive_files"), runs)
+    return split_windows(_with_positions(feature_vectors(snapshot_features(waves, runs))))
+
+
 def feature_vectors_positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vec = feature_vectors(_features(spark, tables_dir))
+    return _with_positions(feature_vectors(_features(spark, tables_dir)))
+
+
+def _with_positions(vec: DataFrame) -> DataFrame:
     pos = dense_positions(vec, ["run_id"], "snapshot_time")
     return vec.join(pos, ["run_id", "snapshot_time"])
 

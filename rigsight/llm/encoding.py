@@ -27,7 +27,9 @@ def merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     """The symbols left after all merges, lowest rank first and leftmost among equals."""
     symbols = symbols[:]
     count = len(symbols)
-    leaves = 1 << max(0, count - 1).bit_length()
+    if count < 2:
+        return symbols
+    leaves = 1 << max(0, count - 2).bit_length()  # one for each pair
     none = len(ranks) * leaves
     rank_of = ranks.get
     following, previous = list(range(1, count + 1)), list(range(-1, count - 1))
@@ -37,7 +39,8 @@ def merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     tree[leaves : leaves + count - 1] = [
         rank_of(pair, len(ranks)) * leaves + at for at, pair in enumerate(zip(symbols, symbols[1:]))]
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     def update(at: int, value: int) -> None:
         node = leaves + at
@@ -57,9 +60,9 @@ def merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
         symbols[at] = joined = symbols[at] + symbols[gone]
         symbols[gone] = ""
         following[at] = after = following[gone]
-        update(gone, none)
         if after < count:
             previous[after] = at
+            update(gone, none)
             update(at, rank_of((joined, symbols[after]), len(ranks)) * leaves + at)
         else:
             update(at, none)

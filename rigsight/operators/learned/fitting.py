@@ -91,11 +91,12 @@ class ModelSpec:
 
 @dataclass
 class FitResult:
-    """Per model: averaged weights after every epoch and the epoch losses."""
+    """Per model: averaged weights after every epoch, the epoch losses, and losses on held-out rows if taken."""
 
     specs: dict[str, ModelSpec]
     epochs: dict[str, list[dict]] = field(default_factory=dict)
     losses: dict[str, list[float]] = field(default_factory=dict)
+    held_out: dict[str, list[float]] = field(default_factory=dict)
 
     def best_epoch(self, key: str) -> int:
         """0-based epoch with the lowest training loss (the first one on ties)."""

@@ -27,6 +27,7 @@ from rigsight.functions.ranking import exact_percentiles
 from rigsight.operators.detectors.common import SEED, training_runs
 from rigsight.operators.learned import bilstm
 from rigsight.operators.learned.fitting import SHARD_ROWS, FitResult, ModelSpec, Optimiser, fit
+from rigsight.operators.learned.weights import fit_once
 from rigsight.operators.series import load_vectors
 from rigsight.session import ship_package, stored
 
@@ -237,33 +238,28 @@ def reconstruction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaled_rows(load_vectors(spark, tables_dir))
 
 
-_FITS: dict = {}
-
-
-def _fitted(spark: SparkSession, tables_dir: str):
-    """Rows and the default experiment's fit; fitted once per Spark application and tables folder."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _FITS:
-        rows = stored(reconstruction_rows(spark, tables_dir), "bilstm_rows")
-        _FITS[key] = (rows, *fit_reconstruction(rows))
-    return _FITS[key]
+def fitted_reconstruction(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FitResult, list[tuple[int, int]]]:
+    """Scaled rows, the default experiment's fit to them, and their layouts."""
+    vectors = stored(load_vectors(spark, tables_dir), "run_vectors")
+    rows = stored(scaled_rows(vectors), "bilstm_rows")
+    return rows, fit_once("reconstruction", vectors, lambda: fit_reconstruction(rows)[0]), layouts_of(rows)
 
 
 def bilstm_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on each layout's scaled training run; the loss of every epoch, best epoch marked."""
-    _, result, layouts = _fitted(spark, tables_dir)
+    _, result, layouts = fitted_reconstruction(spark, tables_dir)
     return history(spark, result, layouts)
 
 
 def bilstm_reconstruction_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruct every snapshot of every run with the best epoch's weights."""
-    rows, result, layouts = _fitted(spark, tables_dir)
+    rows, result, layouts = fitted_reconstruction(spark, tables_dir)
     return score_rows(rows, best_weights(result, layouts))
 
 
 def bilstm_holdout_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean loss per held-out run and epoch of the default experiment."""
-    rows, result, layouts = _fitted(spark, tables_dir)
+    rows, result, layouts = fitted_reconstruction(spark, tables_dir)
     return holdout_losses(rows, result, layouts, [DEFAULT_EXPERIMENT]).drop("experiment")
 
 
@@ -289,7 +285,7 @@ def bilstm_experiment_grid_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def reconstruction_alarm_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training run, score all runs, and flag rows at the rounded percentile thresholds."""
-    rows, result, layouts = _fitted(spark, tables_dir)
+    rows, result, layouts = fitted_reconstruction(spark, tables_dir)
     scores = stored(score_rows(rows, best_weights(result, layouts)), "bilstm_scores")
     return percentile_alarms(scores).select(
         "run_id", "snapshot_time", "width", "train_run", "loss", "percentile", "threshold", "anomaly"

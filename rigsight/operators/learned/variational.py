@@ -31,6 +31,7 @@ from rigsight.operators.detectors.common import SEED
 from rigsight.operators.learned import svr, vae
 from rigsight.operators.learned.fitting import FitResult, ModelSpec, Optimiser, fit
 from rigsight.operators.learned.reconstruction import complete, filled_rows, layouts_of
+from rigsight.operators.learned.weights import fit_once
 from rigsight.operators.series import SEQ_LEN, load_vectors, trailing_windows, vae_training_windows
 from rigsight.functions.columns import floor_fraction
 from rigsight.session import ship_package, stored
@@ -47,7 +48,8 @@ MARGIN = 0.0
 
 STATE_SCHEMA = (
     "run_id long, snapshot_time timestamp_ntz, position int, width int, train_run long, "
-    "score double, z_mu array<double>, z_cov array<double>, z array<double>"
+    "score double, z_mu array<double>, z_cov array<double>, z array<double>, "
+    "mean array<double>, covariance array<array<double>>"
 )
 
 
@@ -136,21 +138,37 @@ def elbo_by_epoch(windows: DataFrame, result: FitResult) -> DataFrame:
     )
 
 
+def known_windows(rows: DataFrame) -> DataFrame:
+    """Each row with the window ``seq`` that ends at it, without vectors that miss a value.
+
+    ``seq`` is null where the row's own vector misses one.
+    """
+    def whole(vector):
+        return vector.isNotNull() & ~F.exists(vector, lambda v: v.isNull())
+
+    return trailing_windows(rows, SEQ_LEN).withColumn("seq", F.when(whole(F.col("x")), F.filter("seq", whole))).drop("x")
+
+
 def latent_states(rows: DataFrame, weights: dict[int, dict], seed: int = SEED) -> DataFrame:
-    """Per snapshot: its score and the latent mean, covariance and drawn state at its step."""
+    """Per snapshot: its score, its latent mean, covariance and drawn state, and the Gaussian expected there.
+
+    Every row of ``rows`` gives one.  Where its vector misses a value or its layout has no
+    weights, the results are null.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(pickle.dumps(weights))
-    windows = trailing_windows(complete(rows), SEQ_LEN)
+    keys = ["run_id", "snapshot_time", "position", "width", "train_run"]
 
     def run(batches):
         models = pickle.loads(bc.value)
         for pdf in batches:
             out = []
-            pdf = pdf.assign(_len=pdf["seq"].map(len))
+            pdf = pdf.assign(_len=[0 if seq is None else len(seq) for seq in pdf["seq"]])
             for (width, length), part in pdf.groupby(["width", "_len"]):
                 params = models.get(int(width))
-                if params is None:
+                if params is None or not length:
+                    out.append(part[keys].assign(score=np.nan, z_mu=None, z_cov=None, z=None, mean=None, covariance=None))
                     continue
                 x = vae.windows_array(part["seq"].to_numpy())
                 k = params["enc_mu_W"].shape[0]
@@ -162,16 +180,19 @@ def latent_states(rows: DataFrame, weights: dict[int, dict], seed: int = SEED) -
                 res, _ = vae.forward(params, x, h0, c0, np.random.default_rng(seed), False, False, eps=eps)
                 nll, _, _ = vae.gaussian_nll(x[-1], res["x_mu"][-1], res["x_s"][-1])
                 cov, _ = vae.matrix_function(res["z_s"][-1], np.exp)
-                frame = part[["run_id", "snapshot_time", "position", "width", "train_run"]].copy()
+                spread, _ = vae.matrix_function(res["x_s"][-1], np.exp)
+                frame = part[keys].copy()
                 frame["score"] = nll
                 frame["z_mu"] = list(res["z_mu"][-1])
                 frame["z_cov"] = list(cov.reshape(len(frame), -1))
                 frame["z"] = list(res["z"][-1])
+                frame["mean"] = list(res["x_mu"][-1])
+                frame["covariance"] = [list(c) for c in (spread + spread.transpose(0, 2, 1)) / 2]
                 out.append(frame)
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return windows.drop("x").mapInPandas(run, STATE_SCHEMA)
+    return known_windows(rows).mapInPandas(run, STATE_SCHEMA)
 
 
 def fit_threshold(states: DataFrame, epochs: int = SVR_EPOCHS) -> dict[int, tuple[dict, dict]]:
@@ -201,6 +222,7 @@ def fit_threshold(states: DataFrame, epochs: int = SVR_EPOCHS) -> dict[int, tupl
 
 
 def state_based_flags(states: DataFrame, models: dict[int, tuple[dict, dict]], margin: float = MARGIN) -> DataFrame:
+    """Flag scores above what the latent state lets expect; a snapshot without a score has no flag."""
     spark = states.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(pickle.dumps(models))
@@ -210,42 +232,31 @@ def state_based_flags(states: DataFrame, models: dict[int, tuple[dict, dict]], m
         for pdf in batches:
             pdf = pdf.copy()
             pdf["threshold"] = np.nan
-            for width, part in pdf.groupby("width"):
+            for width, part in pdf[pdf["z"].notna()].groupby("width"):
                 if int(width) not in fitted:
                     continue
                 params, hyper = fitted[int(width)]
                 z = np.stack(part["z"].to_numpy()).astype(np.float64)
                 pdf.loc[part.index, "threshold"] = svr.predict(params, z, hyper) + margin
-            pdf["anomaly"] = np.where(pdf["score"] > pdf["threshold"], 1, 0)
-            yield pdf[["run_id", "snapshot_time", "width", "train_run", "score", "threshold", "anomaly"]]
+            yield pdf.drop(columns="z")
 
     return states.select("run_id", "snapshot_time", "width", "train_run", "score", "z").mapInPandas(
         run, "run_id long, snapshot_time timestamp_ntz, width int, train_run long, score double, "
-             "threshold double, anomaly int",
-    )
+             "threshold double",
+    ).withColumn("anomaly", (F.col("score") > F.col("threshold")).cast("int"))
 
 
 # ---------------------------------------------------------------- jobs
 
-def vae_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored(filled_rows(load_vectors(spark, tables_dir)), "vae_rows")
-
-
-_FITS: dict = {}
-
+def fitted_vae(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FitResult, list[tuple[int, int]]]:
+    """Filled rows, the model fitted on their training runs, and their layouts."""
+    vectors = stored(load_vectors(spark, tables_dir), "run_vectors")
+    rows = stored(filled_rows(vectors), "vae_rows")
+    return rows, fit_once("variational", vectors, lambda: fit_vae(rows)[0]), layouts_of(rows)
 
-def _fitted(spark: SparkSession, tables_dir: str):
-    """Rows and the fitted model; fitted once per Spark application and tables folder."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _FITS:
-        rows = vae_rows(spark, tables_dir)
-        result, layouts = fit_vae(rows)
-        _FITS[key] = (rows, result, layouts)
-    return _FITS[key]
 
-
-def _final(result: FitResult) -> dict[int, dict]:
-    """Final weights per layout; a layout whose training run had no full window is not scored."""
+def final_weights(result: FitResult) -> dict[int, dict]:
+    """Final weights per layout; none for a layout whose training run had no full window."""
     return {
         int(k[1:]): v[-1] for k, v in result.epochs.items()
         if v and any(np.isfinite(loss) for loss in result.losses[k])
@@ -254,7 +265,7 @@ def _final(result: FitResult) -> dict[int, dict]:
 
 def vae_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and held-out ELBO of every epoch, per layout's training run."""
-    rows, result, layouts = _fitted(spark, tables_dir)
+    rows, result, layouts = fitted_vae(spark, tables_dir)
     train = spark.createDataFrame(
         [(int(k[1:]), e + 1, -loss) for k, losses in result.losses.items() for e, loss in enumerate(losses)],
         "width int, epoch int, train_elbo double",
@@ -265,43 +276,49 @@ def vae_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vae_latent_states_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, result, _ = _fitted(spark, tables_dir)
-    return latent_states(rows, _final(result)).drop("score")
+    rows, result, _ = fitted_vae(spark, tables_dir)
+    return latent_states(rows, final_weights(result)).drop("score", "mean", "covariance")
 
 
 def vae_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, result, _ = _fitted(spark, tables_dir)
-    return latent_states(rows, _final(result)).select(
+    rows, result, _ = fitted_vae(spark, tables_dir)
+    return latent_states(rows, final_weights(result)).select(
         "run_id", "snapshot_time", "position", "width", "train_run", "score"
     )
 
 
 def vae_elbo_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ELBO per test window of each training run under the final weights, and the mean over windows."""
-    rows, result, _ = _fitted(spark, tables_dir)
+    """Mean ELBO of each run's windows of 30 snapshots without missing values, under the final weights."""
+    rows, result, _ = fitted_vae(spark, tables_dir)
     last = len(next(iter(result.epochs.values()), []))
-    final = FitResult(specs=result.specs, epochs={k: v[-1:] for k, v in result.epochs.items()},
-                      losses={k: v[-1:] for k, v in result.losses.items()})
-    windows = test_windows(rows)
+    final = FitResult(specs={}, epochs={f"w{width}": [weights] for width, weights in final_weights(result).items()})
+    windows = known_windows(rows).where(F.size("seq") == SEQ_LEN).select(
+        "run_id", "width", F.col("position").alias("window_idx"), "seq")
     per_run = elbo_by_epoch(windows, final).select("run_id", F.col("eval_elbo").alias("mean_elbo"), "windows")
     return per_run.withColumn("epoch", F.lit(last))
 
 
+def vae_reconstruct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and covariance of the channels that the model expects at every snapshot."""
+    rows, result, _ = fitted_vae(spark, tables_dir)
+    return latent_states(rows, final_weights(result)).select("run_id", "snapshot_time", "mean", "covariance")
+
+
 def state_based_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, result, _ = _fitted(spark, tables_dir)
-    states = stored(latent_states(rows, _final(result)), "vae_states")
+    rows, result, _ = fitted_vae(spark, tables_dir)
+    states = stored(latent_states(rows, final_weights(result)), "vae_states")
     return state_based_flags(states, fit_threshold(states))
 
 
 def vae_alarm_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: snapshots scored, alarms raised and the first and last alarm time."""
-    rows, result, _ = _fitted(spark, tables_dir)
-    states = stored(latent_states(rows, _final(result)), "vae_states")
+    rows, result, _ = fitted_vae(spark, tables_dir)
+    states = stored(latent_states(rows, final_weights(result)), "vae_states")
     flags = stored(state_based_flags(states, fit_threshold(states)), "vae_flags")
     alarm_time = F.when(F.col("anomaly") == 1, F.col("snapshot_time"))
     return flags.groupBy("run_id", "width", "train_run").agg(
         F.count(F.lit(1)).alias("snapshots"),
-        F.sum("anomaly").alias("alarms"),
+        F.coalesce(F.sum("anomaly"), F.lit(0)).alias("alarms"),
         F.min(alarm_time).alias("first_alarm"),
         F.max(alarm_time).alias("last_alarm"),
         F.avg("score").alias("mean_score"),

@@ -15,22 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsight.operators.signal import snapshot_features
-from rigsight.session import fresh_folder
+from rigsight.session import fresh_folder, path_exists
 from rigsight.sources.snapshots import ingest
 from rigsight.sources.tables import read_table
 
 FEATURE_COLUMNS = ["run_id", "snapshot_time", "bearing", "feature", "value"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def stored_runs(spark: SparkSession, store: str) -> DataFrame | None:
-    if not _exists(spark, store):
+    if not path_exists(spark, store):
         return None
     return spark.read.parquet(store).select("run_id").distinct()
 

@@ -48,6 +48,11 @@ def stored(df, name: str):
     return spark.read.parquet(folder)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 _SHIPPED: set[int] = set()
 
 

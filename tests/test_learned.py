@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rigsight.operators.learned import augment, bilstm, convlstm, reconstruction, svr, vae
-from rigsight.operators.learned.fitting import ModelSpec, Optimiser, adam_update, fit
+from rigsight.operators.learned import augment, bilstm, convlstm, forecasting, reconstruction, svr, vae, variational
+from rigsight.operators.learned.fitting import FitResult, ModelSpec, Optimiser, adam_update, fit
+from rigsight.operators.learned.weights import fit_once
 
 
 def numeric_check(params, value, grads, picks=4, seed=0):
@@ -172,3 +173,81 @@ def test_forecaster_gradients_and_block_layout():
     assert numeric_check(p, lambda: convlstm.loss_and_grads(p, seq, target, mask)[0], g) < 1e-4
     blocks = convlstm.blocks_of(seq)
     assert blocks[2, 4, 5, 3, 6] == seq[2, 6 * 4 + 5, 6 * 4 + 3]
+
+
+def test_every_input_reaches_the_forecast():
+    rng = np.random.default_rng(9)
+    p = convlstm.init({}, rng)
+    seq = np.full((1, 30, 28), 0.1)
+    before = convlstm.predict(p, seq)
+    for slot in range(28):
+        changed = seq.copy()
+        changed[0, 17, slot] = 5.0
+        assert np.abs(convlstm.predict(p, changed) - before).max() > 0
+
+
+def test_a_changed_table_is_fitted_anew_and_equal_rows_reuse_weights(spark):
+    fits = []
+
+    def fit_mean(rows):
+        def run():
+            fits.append(1)
+            mean = np.array([[row.v for row in rows.collect()]]).mean(axis=1, keepdims=True)
+            return FitResult(specs={}, epochs={"m": [{"w": mean, "b": np.zeros(2)}]}, losses={"m": [0.5]}, held_out={"m": [0.25]})
+        return run
+
+    rows = spark.createDataFrame([(1, 2.0), (2, 4.0)], "id int, v double")
+    first = fit_once("mean", rows, fit_mean(rows))
+    again = fit_once("mean", rows.repartition(3), fit_mean(rows))
+    assert len(fits) == 1
+    assert first.epochs["m"][0]["w"].tolist() == again.epochs["m"][0]["w"].tolist() == [[3.0]]
+    assert again.epochs["m"][0]["b"].shape == (2,) and again.losses == {"m": [0.5]} and again.held_out == {"m": [0.25]}
+    changed = spark.createDataFrame([(1, 2.0), (2, 8.0)], "id int, v double")
+    assert fit_once("mean", changed, fit_mean(changed)).epochs["m"][0]["w"].tolist() == [[5.0]]
+
+
+def test_every_snapshot_has_a_state_row_and_its_score_is_the_likelihood(spark):
+    x = _made_up_rows(n=40, width=3).tolist()
+    x[5][1] = None
+    rows = [(1, i, 40, 3, 1, v) for i, v in enumerate(x)] + [(2, i, 2, 4, 2, [0.1, 0.2, 0.3, 0.4]) for i in range(2)]
+    df = spark.createDataFrame(rows, "run_id long, position int, n long, width int, train_run long, x array<double>") \
+        .withColumn("snapshot_time", F.timestamp_seconds(F.col("position") * 600).cast("timestamp_ntz"))
+    got = {(r.run_id, r.position): r for r in variational.latent_states(df, {3: vae.init({"width": 3}, np.random.default_rng(1))}).collect()}
+    assert len(got) == 42
+    assert {key for key, r in got.items() if r.score is None} == {(1, 5), (2, 0), (2, 1)}
+    assert all(r["mean"] is None and r.covariance is None for r in got.values() if r.score is None)
+    for (_, at), r in got.items():
+        if r.score is None:
+            continue
+        cov, gap = np.array(r.covariance), np.array(x[at]) - np.array(r["mean"])
+        want = 0.5 * (3 * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + gap @ np.linalg.solve(cov, gap))
+        assert r.score == pytest.approx(want, rel=1e-8)
+    flags = variational.state_based_flags(variational.latent_states(df, {}), {}).collect()
+    assert len(flags) == 42 and all(r.anomaly is None for r in flags)
+
+
+def test_forecasts_keep_pairs_with_missing_values(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    for run in (1, 2):
+        for at in range(30, 50):
+            seq, target = rng.random((30, 28)).tolist(), rng.random(28).tolist()
+            if at == 31:
+                seq[3][4], target[7] = None, None
+            if at == 32:
+                target = [None] * 28
+            rows.append((run, at, 50, seq, target))
+    pairs = spark.createDataFrame(rows, "run_id long, position int, n long, seq array<array<double>>, target array<double>") \
+        .withColumn("target_time", F.timestamp_seconds(F.col("position") * 600).cast("timestamp_ntz"))
+    fit_rows, held_out = forecasting.pooled_split(pairs)
+    assert [r.position for r in fit_rows.orderBy("position").collect()] == list(range(12))
+    assert {r.run_id for r in held_out.collect()} == {2}
+    result = forecasting.fit_forecaster(pairs, epochs=2)
+    assert all(np.isfinite(loss) for loss in result.losses["convlstm"] + result.held_out["convlstm"])
+    got = {(r.run_id, r.position): r for r in forecasting.forecasts(pairs, result.epochs["convlstm"][-1]).collect()}
+    assert len(got) == 40
+    row = got[(1, 31)]
+    assert row.target[7] is None and all(v is not None for v in row.forecast)
+    known = [at for at in range(28) if at != 7]
+    assert row.mse == pytest.approx(np.mean([(row.forecast[at] - row.target[at]) ** 2 for at in known]))
+    assert got[(1, 32)].mse is None

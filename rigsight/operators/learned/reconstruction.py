@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rigsight.functions.columns import round_half_even
 from rigsight.functions.ranking import exact_percentiles
-from rigsight.operators.detectors.common import SEED, training_runs
+from rigsight.operators.detectors.common import MAX_WIDTH, SEED, filled_rows, slot
 from rigsight.operators.learned import bilstm
 from rigsight.operators.learned.fitting import SHARD_ROWS, FitResult, ModelSpec, Optimiser, fit
 from rigsight.operators.learned.weights import fit_once
@@ -38,7 +38,6 @@ DEFAULT_EXPERIMENT = 4
 EPOCHS = 50
 BATCH = 32
 RATE = 2e-4
-MAX_WIDTH = 8
 
 SCORE_SCHEMA = (
     "run_id long, snapshot_time timestamp_ntz, position int, width int, train_run long, "
@@ -46,27 +45,12 @@ SCORE_SCHEMA = (
 )
 
 
-def _slot(i: int):
-    return F.try_element_at(F.col("x"), F.lit(i + 1))
-
-
-def filled_rows(vectors: DataFrame) -> DataFrame:
-    """(run_id, snapshot_time, position, n, width, train_run, x): missing slots filled with training means."""
-    layouts = training_runs(vectors)
-    train = vectors.join(layouts, ["width"]).where(F.col("run_id") == F.col("train_run"))
-    means = train.groupBy("width").agg(F.array(*[F.avg(_slot(i)) for i in range(MAX_WIDTH)]).alias("_means"))
-    filled = vectors.join(F.broadcast(layouts.join(means, "width")), "width").withColumn(  # one row per layout
-        "x", F.transform("x", lambda v, i: F.coalesce(v, F.try_element_at(F.col("_means"), i + 1)))
-    )
-    return filled.select("run_id", "snapshot_time", "position", "n", "width", "train_run", "x")
-
-
 def scaled_rows(vectors: DataFrame) -> DataFrame:
     """(run_id, snapshot_time, position, n, width, train_run, x): filled and min-max scaled vectors."""
     filled = filled_rows(vectors)
     fitted = filled.where(F.col("run_id") == F.col("train_run")).groupBy("width").agg(
-        F.array(*[F.min(_slot(i)) for i in range(MAX_WIDTH)]).alias("_lo"),
-        F.array(*[F.max(_slot(i)) for i in range(MAX_WIDTH)]).alias("_hi"),
+        F.array(*[F.min(slot(i)) for i in range(MAX_WIDTH)]).alias("_lo"),
+        F.array(*[F.max(slot(i)) for i in range(MAX_WIDTH)]).alias("_hi"),
     )
     out = filled.join(F.broadcast(fitted), "width")  # one row per layout
 

@@ -27,10 +27,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.operators.detectors.common import SEED
+from rigsight.operators.detectors.common import SEED, filled_rows
 from rigsight.operators.learned import svr, vae
 from rigsight.operators.learned.fitting import FitResult, ModelSpec, Optimiser, fit
-from rigsight.operators.learned.reconstruction import complete, filled_rows, layouts_of
+from rigsight.operators.learned.reconstruction import complete, layouts_of
 from rigsight.operators.learned.weights import fit_once
 from rigsight.operators.series import SEQ_LEN, load_vectors, trailing_windows, vae_training_windows
 from rigsight.functions.columns import floor_fraction

@@ -1,8 +1,11 @@
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rigsight.operators.detectors import hbos, knn
+from rigsight.session import fresh_folder
 from tests.compare import assert_same
 
 
@@ -97,3 +100,26 @@ def test_approx_knn_close_to_exact(spark, planted):
     assert all(approx[k] >= exact[k] - 1e-12 for k in exact)
     close = sum(abs(approx[k] - exact[k]) <= 1e-9 for k in exact)
     assert close >= 0.8 * len(exact)
+
+
+def test_unseen_run_of_faults_scores_high_against_the_training_run(spark):
+    from rigsight.operators.detectors import suite
+
+    rng = np.random.default_rng(5)
+    rows = [(1, i, 200, 4, (0.2 + 0.01 * rng.normal(size=4)).tolist()) for i in range(200)]
+    rows += [(2, i, 60, 4, (3.0 + 0.01 * rng.normal(size=4)).tolist()) for i in range(60)]  # faulty throughout
+    df = spark.createDataFrame(rows, "run_id long, position int, n long, width int, x array<double>") \
+        .withColumn("snapshot_time", F.timestamp_seconds(F.col("position") * 600).cast("timestamp_ntz"))
+    fitted = suite.fit_models(df, ["knn"])
+    path = fresh_folder(spark, "models")
+    suite.save_models(spark, fitted, path)
+    out = suite.apply_models(df, suite.load_models(spark, path)).collect()
+    train = np.array([r[4] for r in rows[:200]])
+    for r in out:
+        at = int((r.snapshot_time - datetime(1970, 1, 1)).total_seconds() // 600)
+        own = np.array(rows[at if r.run_id == 1 else 200 + at][4])
+        others = np.delete(train, at, axis=0) if r.run_id == 1 else train
+        nearest = np.sort(np.linalg.norm(others - own, axis=1))
+        assert r.score == pytest.approx(nearest[4])
+    assert all(r.anomaly == 1 for r in out if r.run_id == 2)
+    assert sum(r.anomaly for r in out if r.run_id == 1) == 10

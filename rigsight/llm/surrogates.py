@@ -153,10 +153,10 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     )
     mentions = stored(mentions, "mentions")
     written = F.struct("at", _in_format(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("written"))
-    by_text = (
+    # read back from a table, so that Spark may broadcast it or split a text with very many copies
+    by_text = stored(
         mentions.join(surrogate_table(mentions, key), ["kind", "normal"])
-        .groupBy("text_key").agg(F.sort_array(F.collect_list(written)).alias("found"))
-    )
+        .groupBy("text_key").agg(F.sort_array(F.collect_list(written)).alias("found")), "replacements")
     # copies of a text share one set of surrogates; rows without text are spread by their id
     rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"),
                        F.coalesce(text_key, F.xxhash64("doc_id").cast("string")).alias("text_key"))

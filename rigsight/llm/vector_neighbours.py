@@ -2,8 +2,8 @@
 
 Each shard of the vectors gets a hierarchical graph: upper levels lead to the right region,
 the lowest joins every vector to its neighbours.  All vectors search every shard.  A search
-follows all links above the threshold, so a large group is found whole, and an audit
-against brute force widens the beam until recall is high enough.
+follows all links above the threshold, so a large group is found whole.  An audit of every
+graph, with probes whose neighbours are known, widens its beam until recall is high enough.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from rigsight.sources.tables import read_table
 COSINE = 0.9
 MIN_SHARDS, SHARD_VECTORS, QUERY_BLOCK = 6, 50_000, 4000
 DEGREE, BUILD_BEAM, SEARCH_BEAM = 12, 32, 16
-#: Searches audited in each block, and the share of their true links that must be found.
-AUDITED, RECALL = 25, 0.98
+#: Probes that audit each graph, and the mean share of a probe's true links that must be found.
+PROBES, RECALL = 500, 0.98
 
 
 class SmallWorld:
@@ -104,12 +104,39 @@ class SmallWorld:
             self.entry = node
 
     def search(self, query: np.ndarray, beam: int, threshold: float) -> list[int]:
-        """Nodes whose similarity to the query is at least ``threshold``, as far as the beam finds them."""
+        """Nodes whose similarity to the query is at least ``threshold``, as far as the beam finds them.
+
+        A beam as wide as the graph compares all vectors.
+        """
+        if beam >= len(self.vectors):
+            return np.flatnonzero(self.vectors @ query >= threshold).tolist()
         starts = [self.entry]
         for level in range(len(self.levels) - 1, 0, -1):
             starts = [self._near(query, starts, 1, level)[0][1]]
         return [node for score, node in self._near(query, starts, beam, 0, threshold) if score >= threshold]
 
+    def audited_beam(self, threshold: float, seed: int = 0) -> int:
+        """The first beam, doubled from ``SEARCH_BEAM`` on, that finds enough of what is there.
+
+        Each probe is a vector of the graph, turned until its cosine to the original is just above the
+        threshold: such links are the hardest to find.  All probes weigh the same, however many links
+        they have.  Where a beam would compare as many vectors as there are, all are compared.
+        """
+        rng, size = np.random.default_rng(seed), len(self.vectors)
+        origin = self.vectors[rng.choice(size, min(PROBES, size), replace=False)]
+        aside = rng.normal(size=origin.shape)
+        aside -= np.einsum("ij,ij->i", aside, origin)[:, None] * origin
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        cosine = min(1.0, threshold + 0.05 * (1 - threshold))
+        probes = cosine * origin + math.sqrt(1 - cosine**2) * aside
+        true = [max(1, np.count_nonzero(self.vectors @ probe >= threshold)) for probe in probes]
+        beam = SEARCH_BEAM
+        while np.mean([len(self.search(probe, beam, threshold)) / links for probe, links in zip(probes, true)]) < RECALL:
+            beam *= 2
+            if beam * 2 * DEGREE >= size:
+                return size
+        return beam
+
 
 def _units(embeddings: pd.Series) -> np.ndarray:
     vectors = np.array(embeddings.tolist(), dtype=np.float64)
@@ -117,10 +144,14 @@ def _units(embeddings: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("vec_id")
-    graph = (rows["vec_id"].to_numpy(), SmallWorld(_units(rows["embedding"])))
-    return pd.DataFrame({"shard": [key[0]], "graph": [pickle.dumps(graph)]})
+def _build(cosine: float):
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id")
+        graph = SmallWorld(_units(rows["embedding"]))
+        content = pickle.dumps((rows["vec_id"].to_numpy(), graph, graph.audited_beam(cosine)))
+        return pd.DataFrame({"shard": [key[0]], "graph": [content]})
+
+    return run
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,14 +176,9 @@ def _search(cosine: float):
         columns = ["vec_id", "n_links", "joined"]
         if queries.empty or shard.empty:
             return pd.DataFrame(columns=columns, dtype="int64")
-        ids, graph = pickle.loads(shard["graph"].iloc[0])
+        ids, graph, beam = pickle.loads(shard["graph"].iloc[0])
         own, vectors = queries["vec_id"].to_numpy(), _units(queries["embedding"])
         near = cosine - 1e-9  # rounding differs with the order of summation; links are verified below
-        audited = np.unique(np.linspace(0, len(own) - 1, AUDITED).astype(int))
-        true = (vectors[audited] @ graph.vectors.T >= near).sum(axis=1).sum()
-        beam = SEARCH_BEAM
-        while sum(len(graph.search(vectors[n], beam, near)) for n in audited) < RECALL * true and beam < len(ids):
-            beam *= 2
         found = [graph.search(vector, beam, near) for vector in vectors]
         left = np.repeat(np.arange(len(own)), [len(f) for f in found])
         right = np.array([node for f in found for node in f], dtype=np.int64)
@@ -188,7 +214,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE) -> Dat
     first = F.size("embedding") * shards  # vectors of one length share a range of shards
     graphs = stored(
         usable.withColumn("shard", first + F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).repartition(shards, "shard")
-        .groupBy("shard").applyInPandas(_build, "shard int, graph binary"), "graphs")
+        .groupBy("shard").applyInPandas(_build(cosine), "shard int, graph binary"), "graphs")
     queries = (
         usable.withColumn("shard", F.explode(F.sequence(first, first + shards - 1)))
         .withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks))))

@@ -1,5 +1,6 @@
 import numpy as np
 
+from rigsight.llm import vector_neighbours
 from rigsight.llm.vector_neighbours import near_duplicate_vectors, near_duplicate_vectors_job, smallest_reachable
 
 
@@ -42,3 +43,19 @@ def test_vectors_that_link_with_nothing(spark):
     assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {
         (1, 2, 1), (2, 2, 1), (10, 2, 1), (None, 0, None), *((n, 0, n) for n in (3, 4, 5, 6, 7, 8, 9))}
     assert near_duplicate_vectors(docs.limit(0)).count() == 0
+
+
+def test_rare_near_copies_are_found(spark, monkeypatch):
+    """The links of a large group must not hide that the first beam misses single near copies."""
+    monkeypatch.setattr(vector_neighbours, "MIN_SHARDS", 1)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 768))
+    aside = rng.normal(size=(300, 768))
+    vectors[:300] = 0.91 * vectors[300:600] + (1 - 0.91**2) ** 0.5 * aside
+    vectors = np.concatenate([vectors, vectors[-1] + 0.1 * rng.normal(size=(600, 768))])
+    counts, low = expected(np.arange(len(vectors)), vectors)
+    rows = [(n, vector.tolist()) for n, vector in enumerate(vectors)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    single = [r for r in got if r.vec_id < 600]
+    assert sum(r.n_links for r in single) >= 0.98 * sum(counts[r.vec_id] for r in single) > 400
+    assert np.mean([r.component_id == low[r.vec_id] for r in got]) > 0.98

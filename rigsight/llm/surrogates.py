@@ -1,8 +1,9 @@
 """Replace personal data by surrogates of the same kind, with column expressions only.
 
 Each detected entity gets a replacement derived from a secret key: digits for digits and
-letters for letters, a first name of the same gender and script for a name after a title.
-One entity gets the same surrogate in every document, and different entities never share
+letters for letters, a first name of the same gender and script for a person.  A person is
+found by a title; other mentions in the same document, with or without title, by the full name
+or a part of it, get the same part of that person's surrogate.  One entity gets the same surrogate in every document, and different entities never share
 one: a mapping table over all documents finds collisions and draws again until none is left.
 """
 
@@ -15,10 +16,16 @@ from rigsight.session import stored
 from rigsight.sources.tables import read_table
 
 KEY = "surrogates"
-
-#: Titles that announce a name, by gender, in Latin and Cyrillic script.
-MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "господин"]
-FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа"]
+#: Kinds of people: by the gender that a title tells, or unknown.
+PEOPLE = ["male", "female", "person"]
+
+#: Patterns of titles that announce a name, by gender, in Latin and Cyrillic script.
+MALE_TITLES = ["Mr", "Mister", "Sir", "Lord", "Herrn?", "Hr", "[Mm]onsieur", r"M(?=\.)", "[Ss]eñor", "Sr", "[Dd]on", "[Гг]осподин", "[Гг]-н"]
+FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Madam", "Lady", "Dame", "Frau", "Fräulein", "Fr", "[Mm]adame", "[Mm]ademoiselle", "Mme", "Mlle",
+                 "[Ss]eñora", "[Ss]eñorita", "Sra", "Srta", "[Dd]oña", "Dra", "[Гг]оспожа", "[Гг]-жа"]
+#: Titles of either gender.
+OTHER_TITLES = ["Mx", "Dr", "Prof", "[Dd]o[ck]tor", "[Dd]octeur", "[Pp]rofessor", "[Pp]rofesseur", "[Pp]rofesora?", "Rev", "Reverend", "Judge",
+                "[Дд]октор", "[Пп]рофессор"]
 MALE_LATIN = ["Adam", "Bruno", "Carlos", "David", "Emil", "Felix", "Hugo", "Jonas", "Leon", "Martin", "Oscar", "Simon"]
 FEMALE_LATIN = ["Alice", "Clara", "Diana", "Elena", "Flora", "Greta", "Hanna", "Julia", "Laura", "Marta", "Nora", "Sofia"]
 MALE_CYRILLIC = ["Андрей", "Борис", "Виктор", "Иван", "Михаил", "Павел", "Сергей", "Юрий"]
@@ -29,7 +36,11 @@ SURNAMES_LATIN = (["Al", "Bar", "Cor", "Dal", "Fen", "Gar", "Hol", "Kel", "Lin",
 SURNAMES_CYRILLIC = (["Ани", "Бар", "Вол", "Гор", "Дем", "Кор", "Лап", "Мор", "Ник", "Пет", "Ром", "Сав", "Тим", "Фад", "Чер", "Яков"],
                      ["енко", "енко", "ко", "ко", "чук", "чук", "ук", "ук", "юк", "юк", "ич", "ич", "ак", "ак", "ий", "ий"])
 
-_TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
+_TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+_TITLE = rf"(?:(?:{_TITLES})\.? ){{1,3}}"
+#: Where a word of a name ends; a possessive ending is not part of it.
+_INSIDE = r"['’-](?!s(?!\p{L}))(?=\p{L})"
+_NAME = rf"\p{{Lu}}(?:\p{{L}}|{_INSIDE}){{1,40}}"
 #: Pattern of each kind of entity. Bounded repeats and lookbehinds keep the scan linear.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
@@ -38,7 +49,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
              r"|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
     "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'’-]{{1,40}}(?: \p{{Lu}}[\p{{L}}'’-]{{1,40}})?",
+    "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: What every entity contains; texts without it are not searched.
@@ -49,8 +60,9 @@ def _kind(entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(r"^[A-Z]{2}\d{2}"), "account")
-        .when(entity.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "female")
-        .when(entity.rlike(r"^\p{L}"), "male")
+        .when(entity.rlike(rf"^(?:(?:{_TITLES})\.? ){{0,2}}(?:{'|'.join(FEMALE_TITLES)})\.? "), "female")
+        .when(entity.rlike(rf"^(?:(?:{_TITLES})\.? ){{0,2}}(?:{'|'.join(MALE_TITLES)})\.? "), "male")
+        .when(entity.rlike(r"^\p{L}"), "person")
         .when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
         .otherwise("number")
     )
@@ -63,10 +75,41 @@ def _normal(kind: Column, entity: Column) -> Column:
         .when(kind == "account", F.regexp_replace(entity, " ", ""))
         .when(kind == "email", F.lower(entity))
         .when(kind == "address", entity)
-        .otherwise(F.regexp_replace(entity, r"^\p{L}+\.? ", ""))
+        .otherwise(_untitled(entity))
     )
 
 
+def _untitled(name: Column) -> Column:
+    return F.regexp_replace(name, rf"^{_TITLE}(?=\p{{Lu}})", "")
+
+
+def _people(text: Column) -> Column:
+    """Kind and name of each person that a title announces, in order; a title of either gender yields to one that tells it."""
+    titled = F.regexp_extract_all(text, F.lit(f"({PATTERNS['name']})"), F.lit(1))
+    return F.array_distinct(F.transform(titled, lambda t: F.struct(_kind(t).alias("kind"), _untitled(t).alias("normal"))))
+
+
+def _entity_pattern(people: Column) -> Column:
+    """ENTITY, and the names of these people and their parts."""
+    names = people.getField("normal")
+    parts = F.flatten(F.transform(names, lambda name: F.split(name, " ")))
+    known = F.array_join(F.array_distinct(F.concat(F.filter(names, lambda name: name.contains(" ")), parts)), "|")
+    return F.when(F.size(people) > 0, F.concat(
+        F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}_]|\p{{L}}['’-])(?=\p{{Lu}})(?:"), known, F.lit(rf")(?!\p{{L}}|{_INSIDE})"))).otherwise(F.lit(ENTITY))
+
+
+def _identity(entity: Column, people: Column) -> Column:
+    """Kind and normal form of what a mention stands for: a name stands for the first person it fits, full names before parts."""
+    kind, name = _kind(entity), _untitled(entity)
+    fitting = F.filter(people, lambda p: ((p["kind"] == kind) | (p["kind"] == "person") | (kind == "person"))
+                       & F.concat(F.lit(" "), p["normal"], F.lit(" ")).contains(F.concat(F.lit(" "), name, F.lit(" "))))
+    full = F.filter(fitting, lambda p: p["normal"].contains(" "))
+    first = F.coalesce(F.get(F.filter(full, lambda p: p["normal"].endswith(name)), F.lit(0)), F.get(full, F.lit(0)), F.get(fitting, F.lit(0)))
+    told = F.get(F.filter(people, lambda p: (p["normal"] == first["normal"]) & (p["kind"] != "person")), F.lit(0))
+    return F.when(kind.isin(*PEOPLE), F.when(first["kind"] == "person", F.coalesce(told, first)).otherwise(first)).otherwise(
+        F.struct(kind.alias("kind"), _normal(kind, entity).alias("normal")))
+
+
 def _pick(names: list[str], digest: Column, at: int) -> Column:
     number = F.conv(F.substring(digest, at, 6), 16, 10).cast("int")
     return F.element_at(F.array(*map(F.lit, names)), number % len(names) + 1)
@@ -96,6 +139,8 @@ def _drawn(kind: Column, normal: Column, draw: Column, key: str) -> Column:
               .otherwise(_person(MALE_LATIN, SURNAMES_LATIN, digest, normal)))
         .when(kind == "female", F.when(cyrillic, _person(FEMALE_CYRILLIC, SURNAMES_CYRILLIC, digest, normal))
               .otherwise(_person(FEMALE_LATIN, SURNAMES_LATIN, digest, normal)))
+        .when(kind == "person", F.when(cyrillic, _person(MALE_CYRILLIC + FEMALE_CYRILLIC, SURNAMES_CYRILLIC, digest, normal))
+              .otherwise(_person(MALE_LATIN + FEMALE_LATIN, SURNAMES_LATIN, digest, normal)))
         .otherwise(number)
     )
 
@@ -123,8 +168,21 @@ def surrogate_table(entities: DataFrame, key: str = KEY) -> DataFrame:
             raise ValueError("there are more entities of one format than surrogates for it")
 
 
-def _in_format(kind: Column, entity: Column, surrogate: Column) -> Column:
-    """Write a surrogate as this mention was written: with its separators or its title."""
+def _shared_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """``surrogate_table``, where a person of unknown gender is the one whose gender another document tells."""
+    entities = stored(entities.select("kind", "normal").distinct(), "entities")
+    told = entities.where("kind IN ('male', 'female')").groupBy("normal").agg(F.max("kind").alias("told"))
+    same = stored(entities.where("kind = 'person'").join(told, "normal"), "people")
+    drawn = surrogate_table(entities.join(same, ["kind", "normal"], "left_anti"), key)
+    return drawn.unionByName(same.join(drawn.withColumnRenamed("kind", "told"), ["told", "normal"]).select("kind", "normal", "surrogate"))
+
+
+def _in_format(kind: Column, entity: Column, normal: Column, surrogate: Column) -> Column:
+    """Write a surrogate as this mention was written: with its separators, or its title and part of the name."""
+    name = _untitled(entity)
+    part = (
+        F.when(name == normal, surrogate).when(normal.endswith(F.concat(F.lit(" "), name)), F.substring_index(surrogate, " ", -1))
+        .otherwise(F.substring_index(surrogate, " ", 1)))
     digits = F.split(F.regexp_replace(surrogate, r"^\+", ""), "")
     symbols = F.split(entity, "")
     places = F.transform(symbols, lambda s, at: F.when(
@@ -133,7 +191,7 @@ def _in_format(kind: Column, entity: Column, surrogate: Column) -> Column:
         x["p"].isNotNull(), F.get(digits, x["p"] - 1)).otherwise(x["s"])), "")
     return (
         F.when(kind.isin("number", "account"), shaped)
-        .when(kind.isin("male", "female"), F.concat(F.regexp_extract(entity, r"^\p{L}+\.? ", 0), surrogate))
+        .when(kind.isin(*PEOPLE), F.concat(F.regexp_extract(entity, rf"^(?:{_TITLE}(?=\p{{Lu}}))?", 0), part))
         .otherwise(surrogate)
     )
 
@@ -141,27 +199,31 @@ def _in_format(kind: Column, entity: Column, surrogate: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     """``docs`` with surrogates for the personal data in ``text``, and the column n_replaced.
 
-    Found are e-mail and IP addresses, phone, card, account and social security numbers, and names
-    after a title.  Every row and every other column stays as it is, also where doc_id is null or
+    Found are e-mail and IP addresses, phone, card, account and social security numbers, names
+    after a title, and these names or parts of them elsewhere in the same text.  Every row and every other column stays as it is, also where doc_id is null or
     repeated; a null text stays null.  An existing column n_replaced is replaced.
     """
     text_key = F.md5(F.col("text").cast("string"))
     mentions = (
         docs.where(F.col("text").rlike(_HINT))
-        .select(text_key.alias("text_key"), F.posexplode(F.regexp_extract_all("text", F.lit(f"({ENTITY})"), F.lit(1))).alias("at", "entity"))
-        .distinct().withColumn("kind", _kind(F.col("entity"))).withColumn("normal", _normal(F.col("kind"), F.col("entity")))
+        .select(text_key.alias("text_key"), "text", _people(F.col("text")).alias("people"))
+        .select("text_key", "people", F.regexp_extract_all(
+            "text", F.concat(F.lit("("), _entity_pattern(F.col("people")), F.lit(")")), F.lit(1)).alias("entities"))
+        .select("text_key", F.posexplode(F.transform("entities", lambda entity: F.struct(
+            entity.alias("entity"), _identity(entity, F.col("people")).alias("who")))).alias("at", "mention"))
+        .select("text_key", "at", "mention.entity", "mention.who.kind", "mention.who.normal").distinct()
     )
     mentions = stored(mentions, "mentions")
-    written = F.struct("at", _in_format(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("written"))
+    written = F.struct("at", _in_format(F.col("kind"), F.col("entity"), F.col("normal"), F.col("surrogate")).alias("written"))
     # read back from a table, so that Spark may broadcast it or split a text with very many copies
     by_text = stored(
-        mentions.join(surrogate_table(mentions, key), ["kind", "normal"])
+        mentions.join(_shared_surrogates(mentions, key), ["kind", "normal"])
         .groupBy("text_key").agg(F.sort_array(F.collect_list(written)).alias("found")), "replacements")
     # copies of a text share one set of surrogates; rows without text are spread by their id
     rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"),
                        F.coalesce(text_key, F.xxhash64("doc_id").cast("string")).alias("text_key"))
     text = F.col("row").getField("text")
-    pieces = F.zip_with(F.split(text, ENTITY), F.col("found.written"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    pieces = F.zip_with(F.split(text, _entity_pattern(_people(text))), F.col("found.written"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     replaced = F.when(F.col("found").isNull(), text).otherwise(F.array_join(pieces, ""))
     return rows.join(by_text, "text_key", "left").select(
         *((replaced if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns if name != "n_replaced"),

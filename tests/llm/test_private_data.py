@@ -34,6 +34,25 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert not any(old in joined for old in ("5132", "ann.lee", "74.42.69.78", "Smith", "Bell", "Петрова", "a.b@c", "3704"))
 
 
+def test_mentions_of_one_person_share_a_surrogate(spark):
+    rows = [
+        (1, "Mr John Smith called. John Smith left. Mr Smith returned, and Smith's car too. Smithson and Brown-Smith stayed."),
+        (2, "Mr. John Smith met Mrs Smith and Prof. Dr. Anna Weber-Lang; later Weber-Lang and Dr Smith wrote to j.Smith@mail.example."),
+        (3, "Mme Dubois, M. Leroy et le professeur Ivan Petit. Petit et Dubois."), (4, "Smith and John Smith have no title here."),
+        (5, "Dr John Smith"),
+    ]
+    text = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    first = re.fullmatch(r"Mr (\S+) (\S+) called\. (\S+) (\S+) left\. Mr (\S+) returned, and (\S+)'s car too\. Smithson and Brown-Smith stayed\.",
+                         text[1]).groups()
+    given, surname = first[:2]
+    assert first == (given, surname, given, surname, surname, surname) and "Smith" not in surname
+    second = re.fullmatch(r"Mr\. (\S+) (\S+) met Mrs (\S+) and Prof\. Dr\. (\S+) (\S+); later (\S+) and Dr (\S+) wrote to \S+@example\.org\.", text[2]).groups()
+    assert second[:2] == (given, surname) and second[6] == surname != second[2] and second[4] == second[5] != "Weber-Lang"
+    third = re.fullmatch(r"Mme (\S+), M\. (\S+) et le professeur (\S+) (\S+)\. (\S+) et (\S+)\.", text[3]).groups()
+    assert third[3] == third[4] and third[0] == third[5] and not {"Dubois", "Leroy", "Petit"} & {*third}
+    assert text[4] == rows[3][1] and text[5] == f"Dr {given} {surname}"
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     entities = spark.range(250).selectExpr("'number' AS kind", "concat('+1', lpad(id, 3, '0')) AS normal")
     rows = surrogate_table(entities).collect()

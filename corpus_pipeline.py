@@ -20,8 +20,20 @@ from rigsight.session import stored
 from rigsight.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a digest of the text: verdicts depend on it and doc_id, which may be null or repeated."""
+    return docs.withColumn("text_key", F.md5(F.col("text").cast("string")))
+
+
+def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join rows of equal doc_id and text, also null ones, to the one row that ``found`` has for them."""
+    found = found.dropDuplicates(["doc_id", "text_key"]).withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & F.col("text_key").eqNullSafe(F.col("found_key"))
+    return _keyed(docs).join(found, same, how)
+
+
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return _joined(docs, verdicts.where("kept").select("doc_id", "text_key"), "left_semi").select(*docs.columns)
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
@@ -34,19 +46,19 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or are mostly boilerplate."""
     model = learn_line_model(docs, read_table(spark, tables_dir, "labels"))
-    return _kept(docs, assess_quality(docs, model))
+    return _kept(docs, assess_quality(_keyed(docs), model, carried="text_key"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return _kept(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates(_keyed(docs), carried="text_key"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; documents without any keep their layout."""
-    shorter = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left_text"))
-    joined = docs.join(shorter, "doc_id", "left")
-    return _with_text(joined, F.coalesce("left_text", "text")).select(*docs.columns)
+    shorter = remove_repeated_passages(_keyed(docs), carried="text_key").where("n_removed > 0").select(
+        "doc_id", "text_key", F.col("text").alias("left_text"))
+    return _with_text(_joined(docs, shorter, "left"), F.coalesce("left_text", "text")).select(*docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigsight.llm.words import shingle_hashes, word_hashes
 from rigsight.session import ship_package
@@ -181,12 +182,13 @@ _SCHEMA = pa.schema([
     ("content_share", pa.float64())])
 
 
-def assess_quality(docs: DataFrame, model: LineModel, content_share: float = CONTENT_SHARE) -> DataFrame:
+def assess_quality(docs: DataFrame, model: LineModel, content_share: float = CONTENT_SHARE, carried: str | None = None) -> DataFrame:
     """Judge each whole text: one row per row of ``docs``.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
     (under ten words, or over a fifth of them repeated), kept and content_share (share of words in
-    content lines).  A null text has no words, so it fails.
+    content lines).  A null text has no words, so it fails.  ``carried`` names a column of ``docs``
+to return as it is.
     """
     ship_package(docs.sparkSession)
 
@@ -203,11 +205,15 @@ def assess_quality(docs: DataFrame, model: LineModel, content_share: float = CON
                              duplicates, repeated, failed, not failed and share >= content_share, share))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows), _SCHEMA.types)], schema=_SCHEMA)
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-             "base_failed boolean, kept boolean, content_share double")
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), _SCHEMA.types)] + batch.columns[2:],
+                    names=_SCHEMA.names + batch.schema.names[2:])
+
+    others = docs.select(*([carried] if carried else []))
+    schema = StructType.fromDDL(
+        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+        "base_failed boolean, kept boolean, content_share double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others.columns).mapInArrow(
+        run, StructType(schema.fields + others.schema.fields))
 
 
 def assess_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

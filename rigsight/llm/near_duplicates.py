@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigsight.llm.blocks import in_block_pairs
 from rigsight.llm.components import connected_components
@@ -55,7 +56,8 @@ def _sketches(shingle_words: int):
                              (low >> np.uint64(32)).astype("<u4").tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)] + batch.columns[2:],
+                    names=schema.names + batch.schema.names[2:])
 
     return run
 
@@ -151,7 +153,7 @@ def _needed(n: Column, similarity_pct: int) -> Column:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
+                    similarity_pct: int = SIMILARITY_PCT, carried: str | None = None) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``similarity_pct`` % or more.
 
     Returns one row for each row of ``docs``: doc_id, n_shingles, component_id (smallest
@@ -159,14 +161,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     are null or without words link with nothing.  Rows that repeat a doc_id count as one
     document with several texts.  A row without doc_id keeps a null component_id and is kept.
     Sketches are tuned for similarities from 80 % on; a lower one is refused.
+    ``carried`` names a column of ``docs`` to return as it is.
     """
     if similarity_pct < 80:
         raise ValueError("sketches find links from a similarity of 80 % on")
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketched = stored(texts.mapInArrow(
-        _sketches(shingle_words),
-        "doc_id long, n_shingles long, set_key binary, retained array<long>, signature binary"), "sketches")
+    texts_of = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    texts = docs.select(*texts_of)
+    others = docs.select(*([carried] if carried else []))
+    schema = StructType.fromDDL("doc_id long, n_shingles long, set_key binary, retained array<long>, signature binary")
+    sketched = stored(docs.select(*texts_of, *others.columns).mapInArrow(
+        _sketches(shingle_words), StructType(schema.fields + others.schema.fields)), "sketches")
     distinct = stored(
         sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
             F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
@@ -204,10 +209,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     components = connected_components(links)
     labels = distinct.select("set_key", "node").join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("label"))
-    return sketched.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left").select(
+    return sketched.select("doc_id", "n_shingles", "set_key", *others.columns).join(labels, "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id")).alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("label", "doc_id"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col("doc_id") == F.coalesce("label", "doc_id"), F.lit(True)).alias("kept"), *others.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigsight.llm.blocks import in_block_pairs
 from rigsight.llm.full_text_index import FullTextIndex
@@ -143,6 +144,7 @@ def _first_places(passages: pd.DataFrame) -> pd.DataFrame:
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
     for batch in batches:
+        carried = batch.schema.names[3:]
         rows: list[tuple] = []
         for doc_id, text, stretches in zip(batch["doc_id"].to_pylist(), batch["text"], batch["stretches"]):
             words = (text.as_py() or "").encode().split()
@@ -156,7 +158,8 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)] + batch.columns[3:],
+                names=schema.names + carried)
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -193,20 +196,24 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "n_words", start.alias("start"), (start + F.col("windows") + WINDOW - 1).alias("end"), "first_doc", "first_start")
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, carried: str | None = None) -> DataFrame:
     """Each whole text without the words of 20-word windows that occur earlier.
 
     Returns one row per row of ``docs``: doc_id, n_words, n_removed and text, the kept words with one
     space between them.  What is earlier is judged on the input, not on what is left.  A null text has
     no words.  A row without doc_id has no place in the order, so it loses nothing and takes nothing
     from others.  Rows that repeat a doc_id count as one document and are judged alike.
+    ``carried`` names a column of ``docs`` to return as it is.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     stretches = repeated_stretches(texts).groupBy("doc_id").agg(
         F.collect_set(F.struct("n_words", "start", "end")).alias("stretches"))
-    return texts.join(stretches, "doc_id", "left").select("doc_id", "text", "stretches").mapInArrow(
-        _without, "doc_id long, n_words long, n_removed long, text string")
+    others = docs.select(*([carried] if carried else []))
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others.columns)
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
+    return whole.join(stretches, "doc_id", "left").select("doc_id", "text", "stretches", *others.columns).mapInArrow(
+        _without, StructType(schema.fields + others.schema.fields))
 
 
 def remove_repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

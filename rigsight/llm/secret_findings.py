@@ -1,9 +1,10 @@
 """Find credentials in texts, and drop false findings with a random forest.
 
-Candidates are long unbroken strings that hold a digit or a provider's prefix.  The
-forest judges each by its length, its changes between kinds of characters, how much of it
-common words cover, the place it was found in, and the words beside it.  Everything runs as
-column expressions and Spark ML.
+Candidates are long unbroken strings that hold a digit or a provider's prefix, and all
+values assigned to a credential word, whatever their length and symbols.  The forest
+judges each by its length, its changes between kinds of characters, how much of it common
+words cover, the place it was found in, and the words beside it.  Everything runs as column
+expressions and Spark ML.
 """
 
 from __future__ import annotations
@@ -20,9 +21,17 @@ from rigsight.sources.tables import read_table
 _BODY = "[A-Za-z0-9+/_-]"
 #: Prefixes that providers give to their access keys.
 PROVIDER_KEY = r"AKIA[A-Z0-9]{16}|ASIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,80}|sk_live_[A-Za-z0-9]{16,80}"
-CANDIDATE = rf"(?<!{_BODY})(?:(?:{PROVIDER_KEY})|(?=[A-Za-z+/_-]{{0,40}}\d){_BODY}{{16,256}}={{0,2}})(?!{_BODY})"
 #: Words that announce a credential.
 CREDENTIAL_WORDS = ["password", "passwd", "pwd", "token", "secret", "apikey", "api_key", "access_key", "credential", "auth"]
+_WORDS = "|".join(CREDENTIAL_WORDS)
+#: What stands between text and an assigned value. Its length is bounded, as a lookbehind needs.
+_ASSIGNMENT = rf"(?<=[=:>\s\"'`])(?<=(?i:{_WORDS})[\"'`\]]?\s{{0,12}}(?:=|:|:=|=>|==|===)\s{{0,4}}[\"'`]?)"
+#: A value in quotes goes to the closing one; others end at white space, without the punctuation before it.
+_QUOTED = "|".join(rf"(?<={quote})(?:\\.|[^{quote}\\\n])++(?={quote})" for quote in "\"'`")
+_VALUE_END = r"&\w{1,40}=|[.,;:)\]}>\"'`]{1,9}(?:\s|$)|[\"'`][,;:)\]}>]"
+_ASSIGNED = rf"{_ASSIGNMENT}(?:{_QUOTED}|(?![=>\"'`])(?:(?!{_VALUE_END})\S)++)"
+#: Possessive repeats keep the scan linear on unbroken strings of any length.
+CANDIDATE = rf"(?:{_ASSIGNED}|(?<!{_BODY})(?:(?:{PROVIDER_KEY})|(?=[A-Za-z+/_-]*+\d){_BODY}{{16,}}+={{0,2}})(?!{_BODY}))"
 #: Words that identifiers and placeholders are made of.
 COMMON_WORDS = [
     "example", "sample", "test", "dummy", "default", "version", "index", "file", "image", "page", "data", "user", "name", "time",
@@ -49,7 +58,7 @@ def find_candidates(docs: DataFrame, place: str | None = None) -> DataFrame:
     ``place`` names a column with the path or source of a text.  Null texts have no candidates.
     """
     text = F.col("text").cast("string")
-    found = docs.where(text.rlike(rf"{_BODY}{{16}}")).select(
+    found = docs.where(text.rlike(rf"{_BODY}{{16}}|(?i:{_WORDS})")).select(
         F.col("doc_id"), (F.col(place).cast("string") if place else F.lit(None).cast("string")).alias("place"),
         F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1)).alias("found"), text.alias("text")).where(F.size("found") > 0)
     beside = F.transform(F.split("text", CANDIDATE), lambda gap: F.struct(
@@ -69,8 +78,8 @@ def find_candidates(docs: DataFrame, place: str | None = None) -> DataFrame:
         _share(candidate, r"(.)(?=\1)").alias("letter_repeats"),
         _share(F.lower(candidate), "|".join(COMMON_WORDS)).alias("word_share"),
         F.coalesce(F.col("place").rlike(SAMPLE_PLACES), F.lit(False)).cast("int").alias("sample_place"),
-        before.rlike(f"(?:{'|'.join(CREDENTIAL_WORDS)})\\W{{0,8}}$").cast("int").alias("after_credential_word"),
-        before.rlike(r"[=:]\s?[\"']?$").cast("int").alias("assigned"),
+        before.rlike(rf"(?:{_WORDS})\W{{0,21}}$").cast("int").alias("after_credential_word"),
+        before.rlike(r"[=:]>?\s{0,4}[\"'`]?$").cast("int").alias("assigned"),
         before.rlike("[\"'`]$").cast("int").alias("quoted"),
         candidate.rlike(f"^(?:{PROVIDER_KEY})$").cast("int").alias("provider_prefix"),
         (F.size(F.regexp_extract_all(F.concat_ws(" ", before, F.lower("after")), F.lit(r"(\p{L}{2,})"), F.lit(1))) / 12).alias("words_beside"),

@@ -96,6 +96,19 @@ def test_secrets_are_told_from_other_strings(spark):
     assert judge_findings(findings.limit(0), seed_labels(findings.limit(0))).count() == 0
 
 
+def test_every_assigned_value_is_a_candidate(spark):
+    key = "Qz7/" * 30_000
+    texts = {
+        "password=hunter2secret, then": "hunter2secret", 'the "Password" : "correct horse battery staple" is': "correct horse battery staple",
+        "DB_PASSWORD   = p@s$w;rd!x#9(k next": "p@s$w;rd!x#9(k", "?token=ab.c&user=me": "ab.c", f"one line {key}== here": key + "==",
+        f"secret: '{key}~{key}'": f"{key}~{key}", "pwd=x": "x", "the password is not here": None, '{"auth":"a\\"b","n":1}': 'a\\"b',
+    }
+    docs = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "doc_id long, text string")
+    rows = find_candidates(docs).collect()
+    assert {r.doc_id: r.candidate for r in rows} == {n: found for n, found in enumerate(texts.values()) if found}
+    assert len(rows) == 8 and all(r.assigned and r.after_credential_word for r in rows if r.doc_id != 4)
+
+
 def test_findings_of_a_table(spark, sf0001):
     rows = secret_findings_job(spark, sf0001).toPandas()
     assert rows[rows.candidate.str.startswith("AKIA")].is_secret.all() and not rows[rows.candidate.str.isdigit()].is_secret.any()

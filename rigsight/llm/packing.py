@@ -43,15 +43,31 @@ def encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return _ENCODERS[id(vocabulary)]
 
 
+def token_ids(vocabulary: Vocabulary, text: str) -> np.ndarray:
+    """The ids of a text, however long its white space is."""
+    encoding = encoder(vocabulary)
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # tiktoken's pattern search gives up on a million white-space characters in a row
+        ids: list[int] = []
+        for part in vocabulary.special_pattern.split(text):
+            if part in vocabulary.special:
+                ids.append(vocabulary.special[part])
+            else:
+                for piece in vocabulary.pattern.findall(part):
+                    ids += encoding._encode_single_piece(piece)
+        return np.array(ids, dtype=np.uint32)
+
+
 def _cut(content, sequence_tokens: int):
     schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(opened(content)).encode_to_numpy
+        vocabulary = opened(content)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), SEPARATOR).astype("<u4")
+                ids = np.append(token_ids(vocabulary, text.as_py() or ""), SEPARATOR).astype("<u4")
                 for start in range(0, len(ids), sequence_tokens):
                     piece = ids[start : start + sequence_tokens]
                     rows.append((doc_id, start, len(piece), binascii.crc32(piece.tobytes()), len(ids)))

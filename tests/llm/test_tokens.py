@@ -7,8 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from rigsight.llm.encoding import merged, token_round_trip, token_round_trip_job
-from rigsight.llm.packing import first_fit_decreasing, pack_documents
+from rigsight.llm.packing import first_fit_decreasing, pack_documents, token_ids
 from rigsight.llm.token_counts import count_after_merges, token_counts
+from rigsight.llm.vocabulary import Vocabulary
 
 SCHEMA = "doc_id long, text string, n_tokens string"
 TEXTS = [
@@ -78,6 +79,15 @@ def test_sequences_hold_every_id_once(docs):
         assert own.length.sum() <= 2048
 
 
+def test_long_white_space_is_packed(spark):
+    text = "<|endoftext|>it's\n" + " " * 1_000_100 + "here  <|endoftext|>" + "\n" * 1_000_100
+    ids = library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        assert token_ids(Vocabulary(file.read()), text).tolist() == ids
+    rows = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert sum(r.length for r in rows) == len(ids) + 1
+
+
 def test_first_fit_decreasing_matches_a_plain_scan():
     lengths = np.random.default_rng(1).integers(1, 100, 500)
     bins, offsets = first_fit_decreasing(lengths, 100)

@@ -84,19 +84,23 @@ def rank_copies(checked: DataFrame) -> DataFrame:
     )
 
 
-def to_waveforms(accepted: DataFrame) -> DataFrame:
-    """One row per accepted file and channel, samples in line order."""
+def channel_samples() -> Column:
+    """The channels of a checked file that is sound, each with its samples in line order."""
     names = F.when(F.col("_c") == 8, F.array(*[F.lit(c) for c in CHANNELS_8])).otherwise(
         F.array(*[F.lit(c) for c in CHANNELS_4])
     )
-    per_channel = F.transform(
+    return F.transform(
         F.sequence(F.lit(0), F.col("_c") - 1),
         lambda j: F.struct(
             F.element_at(names, j + 1).alias("channel"),
             F.transform("_cells", lambda r: F.element_at(r, j + 1).try_cast("double")).alias("samples"),
         ),
     )
-    return accepted.select("run_id", "snapshot_time", "file_id", F.inline(per_channel)).select(*WAVEFORM_COLUMNS)
+
+
+def to_waveforms(accepted: DataFrame) -> DataFrame:
+    """One row per accepted file and channel, samples in line order."""
+    return accepted.select("run_id", "snapshot_time", "file_id", F.inline(channel_samples())).select(*WAVEFORM_COLUMNS)
 
 
 def ingest(files: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:

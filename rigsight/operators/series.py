@@ -190,14 +190,21 @@ def slot_means(vectors: DataFrame, max_width: int = 8) -> DataFrame:
 
 
 def detector_input(vectors: DataFrame, train_run: int | None = None) -> DataFrame:
-    """Fill null slots with the training run's slot means (each run its own by default)."""
+    """Fill null slots with the mean of the same channel in the training run (each run its own by default).
+
+    A slot stays null if the training run has no value of that channel, also because its rig has other channels.
+    """
     means = slot_means(vectors)
     if train_run is None:
         joined = vectors.join(means, "run_id", "left")
+        filled = F.transform("x", lambda v, i: F.coalesce(v, F.try_element_at(F.col("_means"), i + 1)))
     else:
-        fit = F.broadcast(means.where(F.col("run_id") == F.lit(train_run)).drop("run_id"))  # one row
-        joined = vectors.join(fit, how="left")
-    filled = F.transform("x", lambda v, i: F.coalesce(v, F.try_element_at(F.col("_means"), i + 1)))
+        names = F.when(F.col("width") == 8, F.array(*map(F.lit, CHANNELS_8))).otherwise(F.array(*map(F.lit, CHANNELS_4)))
+        own = vectors.where(F.col("run_id") == train_run).select("run_id", "width").limit(1)
+        by_channel = F.map_from_arrays(names, F.slice("_means", F.lit(1), F.size(names)))
+        fit = F.broadcast(means.join(own, "run_id").select(by_channel.alias("_by_channel")))  # one row
+        joined = vectors.join(fit, how="left").withColumn("_names", names)
+        filled = F.transform("x", lambda v, i: F.coalesce(v, F.try_element_at("_by_channel", F.get("_names", i))))
     return joined.select("run_id", "snapshot_time", filled.alias("x"), "position", "n", "width")
 
 

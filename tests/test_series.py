@@ -22,3 +22,22 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, name, job, sql, key):
     for folder in (sf001, odd):
         assert assert_same(job(spark, folder), folder, sql, key) > 0
+
+
+def test_gaps_take_the_mean_of_the_same_channel(spark):
+    # made-up vectors: run 8 has eight channels, run 4 four; they share b1_ch1 alone
+    rows = [(8, 0, 8, [1.0, 2.0, 3.0, 4.0, None, 6.0, 7.0, 8.0]), (8, 1, 8, [3.0, None, 5.0, 4.0, None, 6.0, 7.0, 8.0]),
+            (4, 0, 4, [None, None, 30.0, None]), (5, 0, 4, [50.0, 51.0, None, 53.0])]
+    vectors = spark.createDataFrame(rows, "run_id long, position int, width int, x array<double>").selectExpr(
+        "*", "timestamp_ntz'2024-01-01' AS snapshot_time", "1 AS n")
+
+    def filled(train_run):
+        return {(r.run_id, r.position): r.x for r in series.detector_input(vectors, train_run).collect()}
+
+    by_eight = filled(8)
+    assert by_eight[4, 0] == [2.0, None, 30.0, None] and by_eight[5, 0] == [50.0, 51.0, None, 53.0]
+    assert by_eight[8, 1] == [3.0, 2.0, 5.0, 4.0, None, 6.0, 7.0, 8.0]
+    by_four = filled(5)
+    assert by_four[4, 0] == [50.0, 51.0, 30.0, 53.0] and by_four[8, 1] == [3.0, None, 5.0, 4.0, None, 6.0, 7.0, 8.0]
+    assert filled(None)[4, 0] == [None, None, 30.0, None]
+    assert filled(99)[4, 0] == [None, None, 30.0, None]

@@ -150,35 +150,20 @@ def detrend(positioned: DataFrame) -> DataFrame:
     return out.withColumn("detrended", F.col("value") - line)
 
 
-def _prefix_sums(positioned: DataFrame, block: int) -> DataFrame:
-    """Inclusive running sum of value over p per run and channel, in two bounded levels."""
-    blk = F.floor(F.col("p") / F.lit(block)).cast("long")
-    rows = positioned.withColumn("_blk", blk)
-    totals = rows.groupBy("run_id", "channel", "_blk").agg(F.sum("value").alias("_bsum"))
-    before = Window.partitionBy("run_id", "channel").orderBy("_blk")
-    offsets = totals.withColumn("_base", F.sum("_bsum").over(before) - F.col("_bsum")).drop("_bsum")
-    inner = Window.partitionBy("run_id", "channel", "_blk").orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(offsets, ["run_id", "channel", "_blk"]).withColumn(
-        "_cum", F.col("_base") + F.sum("value").over(inner)
-    )
-
-
-def rolling_mean(positioned: DataFrame, window: int = 20480, block: int = 1 << 16) -> DataFrame:
+def rolling_mean(positioned: DataFrame, window: int = 20480) -> DataFrame:
     """Trailing mean of the last ``window`` samples, crossing snapshot boundaries; null until full.
 
-    Uses prefix sums: mean(p) = (C(p) - C(p - W)) / W, with C(p - W) found by an
-    equi-join on the shifted position, so the cost does not grow with W.
+    Samples are cut into blocks of ``window``.  A mean's samples are the end of one block and the beginning of the
+    next, so it is the sum of a suffix and a prefix.  Nothing is subtracted: a huge sample leaves no trace in later means.
     """
-    cum = _prefix_sums(positioned, block)
-    earlier = cum.select(
-        "run_id", "channel", (F.col("p") + F.lit(window)).alias("p"), F.col("_cum").alias("_cum_prev")
-    )
-    out = cum.join(earlier, ["run_id", "channel", "p"], "left")
-    mean = (F.col("_cum") - F.coalesce(F.col("_cum_prev"), F.lit(0.0))) / F.lit(float(window))
-    return out.select(
-        "run_id", "snapshot_time", "channel", "sample_idx",
-        F.when(F.col("p") >= window - 1, mean).alias("mean"),
-    )
+    at, own = F.col("_at"), F.col("_late") == 0
+    rows = positioned.withColumn("_at", F.col("p") % window).withColumn("_late", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "_blk", F.floor(F.col("p") / window) + F.col("_late"))  # each sample also serves the block after its own
+    block = Window.partitionBy("run_id", "channel", "_blk")
+    begun = F.sum(F.when(own, F.col("value"))).over(block.orderBy(at).rangeBetween(Window.unboundedPreceding, 0))
+    before = F.sum(F.when(~own, F.col("value"))).over(block.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("_sum", begun + F.coalesce(before, F.lit(0.0))).where(own).select(
+        "run_id", "snapshot_time", "channel", "sample_idx", F.when(F.col("p") >= window - 1, F.col("_sum") / float(window)).alias("mean"))
 
 
 GROUP_VALUES = 1 << 20

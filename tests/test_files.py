@@ -25,11 +25,19 @@ def test_matches_sql(spark, sf001, odd, name, job, sql, key):
 
 def test_rolling_mean_short_window(spark, sf001):
     pos = signal._positioned(spark, sf001)
-    got = signal.rolling_mean(pos, window=1000, block=4096)
+    got = signal.rolling_mean(pos, window=1000)
     assert assert_same(got, sf001, signal.rolling_mean_sql(1000),
                        ["run_id", "snapshot_time", "channel", "sample_idx"], rel=1e-7, abs_tol=1e-9) > 0
 
 
+def test_rolling_mean_forgets_a_huge_sample(spark):
+    rows = spark.createDataFrame([(1, "c", p, float(v)) for p, v in enumerate([1, 1e17, 1, 1, 1, 4, 1])], "run_id long, channel string, p long, value double")
+    rows = rows.selectExpr("*", "timestamp_ntz'2024-01-01' AS snapshot_time", "cast(p AS int) AS sample_idx")
+    for window, want in ((2, [None, 5e16, 5e16, 1, 1, 2.5, 2.5]), (3, [None, None, 1e17 / 3, 1e17 / 3, 1, 2, 2]), (8, [None] * 7)):
+        got = [r.mean for r in signal.rolling_mean(rows, window).orderBy("sample_idx").collect()]
+        assert got == [v if v is None else pytest.approx(v, rel=1e-12) for v in want]
+
+
 def test_quarantine_reasons(spark, sf001):
     files = spark.read.parquet(f"{sf001}/snapshot_files.parquet")
     runs = spark.read.parquet(f"{sf001}/test_runs.parquet")

@@ -1,7 +1,8 @@
 """Replace personal data by surrogates of the same kind, with column expressions only.
 
 Each detected entity gets a replacement derived from a secret key: digits for digits and
-letters for letters, a first name of the same gender and script for a person.  A person is
+letters for letters, with check digits that hold if the old ones did, and a first name of the same gender and script,
+or an initial, for a person.  A person is
 found by a title; other mentions in the same document, with or without title, by the full name
 or a part of it, get the same part of that person's surrogate.  One entity gets the same surrogate in every document, and different entities never share
 one: a mapping table over all documents finds collisions and draws again until none is left.
@@ -49,7 +50,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
              r"|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
     "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
-    "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\p{{L}}){_TITLE}(?:\p{{Lu}}\. ?){{0,3}}{_NAME}(?:(?: \p{{Lu}}\.){{0,2}} {_NAME}){{0,2}}",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: What every entity contains; texts without it are not searched.
@@ -92,7 +93,8 @@ def _people(text: Column) -> Column:
 def _entity_pattern(people: Column) -> Column:
     """ENTITY, and the names of these people and their parts."""
     names = people.getField("normal")
-    parts = F.flatten(F.transform(names, lambda name: F.split(name, " ")))
+    parts = F.filter(F.flatten(F.transform(names, lambda name: F.split(name, r"(?<=\.) ?| "))), lambda part: ~part.endswith(".") & (part != ""))
+    names = F.transform(names, lambda name: F.replace(name, F.lit("."), F.lit(r"\.")))
     known = F.array_join(F.array_distinct(F.concat(F.filter(names, lambda name: name.contains(" ")), parts)), "|")
     return F.when(F.size(people) > 0, F.concat(
         F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}_]|\p{{L}}['’-])(?=\p{{Lu}})(?:"), known, F.lit(rf")(?!\p{{L}}|{_INSIDE})"))).otherwise(F.lit(ENTITY))
@@ -120,7 +122,46 @@ def _person(first: list[str], surnames: tuple[list[str], list[str]], digest: Col
     middle = F.lower(F.translate(F.substring(digest, 19, 6), "0123456789", "ghijklmnop"))
     surname = F.concat(surname, F.lit("-"), F.initcap(middle)) if surnames is SURNAMES_LATIN else F.concat(
         surname, F.lit("-"), F.initcap(F.translate(middle, "abcdefghijklmnop", "абвгдежзиклмнопр")))
-    return F.when(entity.contains(" "), F.concat_ws(" ", _pick(first, digest, 1), surname)).otherwise(surname)
+    given = _pick(first, digest, 1)
+    given = F.when(entity.rlike(r"^\p{Lu}\."), F.concat(F.substring(given, 1, 1), F.lit("."))).otherwise(given)
+    return F.when(entity.rlike("[ .]"), F.concat_ws(" ", given, surname)).otherwise(surname)
+
+
+def _card_sum(digits: Column) -> Column:
+    """What a card number's weighted digits leave when divided by ten: 0 if its last digit is right."""
+    weighted = F.transform(F.split(F.reverse(digits), ""), lambda digit, at: F.when(
+        at % 2 == 1, 2 * digit.cast("int") - F.when(digit.cast("int") > 4, 9).otherwise(0)).otherwise(digit.cast("int")))
+    return F.aggregate(weighted, F.lit(0), lambda total, value: total + value) % 10
+
+
+def _account_rest(account: Column) -> Column:
+    """What an account number leaves when divided by 97, letters counting from 10 on: 1 if its check digits are right."""
+    moved = F.split(F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4)), "")
+    return F.aggregate(moved, F.lit(0), lambda rest, s: F.when(s.rlike("[0-9]"), (rest * 10 + F.ascii(s) - 48) % 97).otherwise(
+        (rest * 100 + F.ascii(s) - 55) % 97))
+
+
+def _shaped_as(normal: Column, digits: Column) -> Column:
+    """``digits`` in the shape of ``normal``: letters where it has letters."""
+    return F.array_join(F.transform(F.split(normal, ""), lambda s, at: F.when(
+        s.rlike("[A-Z]"), F.char(F.lit(65) + (F.ascii(s) + F.ascii(F.get(F.split(digits, ""), at)) * 7) % 26)
+    ).otherwise(F.get(F.split(digits, ""), at))), "")
+
+
+def _account(normal: Column, digits: Column) -> Column:
+    """Another account number of the same country and shape, with right check digits if the old ones were."""
+    drawn = F.concat(F.substring(normal, 1, 2), F.substring(digits, 1, 2), _shaped_as(F.substring(normal, F.lit(5), F.length(normal)), digits))
+    blank = F.concat(F.substring(normal, 1, 2), F.lit("00"), F.substring(drawn, F.lit(5), F.length(drawn)))
+    checked = F.concat(F.substring(normal, 1, 2), F.lpad((98 - _account_rest(blank)).cast("string"), 2, "0"), F.substring(drawn, F.lit(5), F.length(drawn)))
+    return F.when(_account_rest(normal) == 1, checked).otherwise(drawn)
+
+
+def _number(normal: Column, digits: Column) -> Column:
+    """Another number with the same first digit, and a right last digit if it is a card's."""
+    drawn = F.concat(F.substring(normal, 1, 2), F.substring(digits, F.lit(1), F.length(normal) - 2))
+    blank = F.concat(F.substring(drawn, F.lit(2), F.length(drawn) - 2), F.lit("0"))
+    is_card = (F.length(normal) > 13) & (_card_sum(F.substring(normal, F.lit(2), F.length(normal))) == 0)
+    return F.when(is_card, F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), ((10 - _card_sum(blank)) % 10).cast("string"))).otherwise(drawn)
 
 
 def _drawn(kind: Column, normal: Column, draw: Column, key: str) -> Column:
@@ -129,19 +170,17 @@ def _drawn(kind: Column, normal: Column, draw: Column, key: str) -> Column:
     digits = F.translate(F.concat(digest, F.sha2(digest, 256)), "abcdef", "274905")
     part = [F.conv(F.substring(digest, at, 6), 16, 10).cast("int") for at in (1, 7, 13, 19)]
     cyrillic = normal.rlike(r"^\p{IsCyrillic}")
-    # numbers keep their first digit, so a card stays a card and a country code its country
-    number = F.concat(F.substring(normal, 1, 2), F.substring(digits, F.lit(1), F.length(normal) - 2))
     return (
         F.when(kind == "email", F.concat(F.lit("user."), F.substring(digest, 1, 16), F.lit("@example.org")))
         .when(kind == "address", F.concat_ws(".", *((value % most + 1).cast("string") for value, most in zip(part, (223, 254, 254, 254)))))
-        .when(kind == "account", F.concat(F.substring(normal, 1, 2), F.substring(digits, F.lit(1), F.length(normal) - 2)))
+        .when(kind == "account", _account(normal, digits))
         .when(kind == "male", F.when(cyrillic, _person(MALE_CYRILLIC, SURNAMES_CYRILLIC, digest, normal))
               .otherwise(_person(MALE_LATIN, SURNAMES_LATIN, digest, normal)))
         .when(kind == "female", F.when(cyrillic, _person(FEMALE_CYRILLIC, SURNAMES_CYRILLIC, digest, normal))
               .otherwise(_person(FEMALE_LATIN, SURNAMES_LATIN, digest, normal)))
         .when(kind == "person", F.when(cyrillic, _person(MALE_CYRILLIC + FEMALE_CYRILLIC, SURNAMES_CYRILLIC, digest, normal))
               .otherwise(_person(MALE_LATIN + FEMALE_LATIN, SURNAMES_LATIN, digest, normal)))
-        .otherwise(number)
+        .otherwise(_number(normal, digits))
     )
 
 
@@ -181,8 +220,9 @@ def _in_format(kind: Column, entity: Column, normal: Column, surrogate: Column)
     """Write a surrogate as this mention was written: with its separators, or its title and part of the name."""
     name = _untitled(entity)
     part = (
-        F.when(name == normal, surrogate).when(normal.endswith(F.concat(F.lit(" "), name)), F.substring_index(surrogate, " ", -1))
-        .otherwise(F.substring_index(surrogate, " ", 1)))
+        F.when((name == normal) | (normal.startswith(F.concat(name, F.lit(" "))) & name.contains(" ")), surrogate)
+        .when(normal.startswith(F.concat(name, F.lit(" "))), F.substring_index(surrogate, " ", 1))
+        .otherwise(F.substring_index(surrogate, " ", -1)))
     digits = F.split(F.regexp_replace(surrogate, r"^\+", ""), "")
     symbols = F.split(entity, "")
     places = F.transform(symbols, lambda s, at: F.when(
@@ -219,15 +259,17 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     by_text = stored(
         mentions.join(_shared_surrogates(mentions, key), ["kind", "normal"])
         .groupBy("text_key").agg(F.sort_array(F.collect_list(written)).alias("found")), "replacements")
-    # copies of a text share one set of surrogates; rows without text are spread by their id
-    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"),
-                       F.coalesce(text_key, F.xxhash64("doc_id").cast("string")).alias("text_key"))
+    # every mention comes with an entity that the plain pattern finds, so other texts need no look-up and stay where they are
+    found_any = F.coalesce(F.col("text").rlike(_HINT) & F.col("text").rlike(ENTITY), F.lit(False))
+    rows = docs.where(found_any).select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), text_key.alias("text_key"))
     text = F.col("row").getField("text")
     pieces = F.zip_with(F.split(text, _entity_pattern(_people(text))), F.col("found.written"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    replaced = F.when(F.col("found").isNull(), text).otherwise(F.array_join(pieces, ""))
-    return rows.join(by_text, "text_key", "left").select(
-        *((replaced if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns if name != "n_replaced"),
+    # copies of a text share one set of surrogates
+    written = F.when(F.col("found").isNull(), text).otherwise(F.array_join(pieces, ""))
+    replaced = rows.join(by_text, "text_key", "left").select(
+        *((written if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns if name != "n_replaced"),
         F.coalesce(F.size("found"), F.lit(0)).alias("n_replaced"))
+    return replaced.unionByName(docs.where(~found_any).withColumn("n_replaced", F.lit(0)))
 
 
 def replace_personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:

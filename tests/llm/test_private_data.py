@@ -53,6 +53,36 @@ def test_mentions_of_one_person_share_a_surrogate(spark):
     assert text[4] == rows[3][1] and text[5] == f"Dr {given} {surname}"
 
 
+def account_rest(account):
+    return int("".join(str(int(s, 36)) for s in account[4:] + account[:4])) % 97
+
+
+def card_sum(digits):
+    return sum(int(d) if n % 2 == 0 else sum(map(int, str(2 * int(d)))) for n, d in enumerate(reversed(digits))) % 10
+
+
+def test_numbers_keep_their_shape_and_check_digits(spark):
+    rows = [(1, "GB82 WEST 1234 5698 7654 32"), (2, "FR14 2004 1010 0505 0001 3M02 606"), (3, "GB11 WEST 1234 5698 7654 32"),
+            (4, "4111 1111 1111 1111"), (5, "5500-0000-0000-0004"), (6, "4111 1111 1111 1112")]
+    text = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for number, old in rows:
+        assert re.sub("[A-Z]", "A", re.sub(r"\d", "0", text[number])) == re.sub("[A-Z]", "A", re.sub(r"\d", "0", old)) and text[number] != old
+    assert [text[n][:2] for n in (1, 2, 3)] == ["GB", "FR", "GB"]
+    assert account_rest(text[1].replace(" ", "")) == account_rest(text[2].replace(" ", "")) == 1
+    assert card_sum(text[4].replace(" ", "")) == card_sum(text[5].replace("-", "")) == 0
+
+
+def test_initials_and_long_names(spark):
+    rows = [(1, "Mr J. Smith and Mr Smith."), (2, "Ms Mary-Ann O’Neil Jones met Dr J.R. Brown; Jones and Mary-Ann O’Neil left, O’Neil too."), (3, "Dr John F. Kent")]
+    text = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    initial, surname, again = re.fullmatch(r"Mr (\S+) (\S+) and Mr (\S+)\.", text[1]).groups()
+    assert re.fullmatch(r"[A-Z]\.", initial) and surname == again != "Smith"
+    given, surname, _, other, third, *both, last = re.fullmatch(
+        r"Ms (\S+) (\S+) met Dr (\S+) (\S+); (\S+) and (\S+) (\S+) left, (\S+) too\.", text[2]).groups()
+    assert third == last == surname and both == [given, surname] and not {"Jones", "O’Neil", "Brown", "Mary-Ann"} & {given, surname, other}
+    assert re.fullmatch(r"Dr [A-Z][a-z]+ [A-Z]\S+", text[3]) and "Kent" not in text[3]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     entities = spark.range(250).selectExpr("'number' AS kind", "concat('+1', lpad(id, 3, '0')) AS normal")
     rows = surrogate_table(entities).collect()

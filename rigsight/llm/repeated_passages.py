@@ -31,7 +31,12 @@ RUN_WINDOWS = 256
 #: Distinct passages that one shard indexes, about.
 SHARD_PASSAGES = 20_000
 
-_RUN = "run_key long, doc_id long, start int, windows int, content long, n_words int"
+#: Documents whose ids are sent to every task, 16 bytes each, so that only their texts are shuffled. With more, all texts are.
+SENT_IDS = 2_000_000
+
+_RUN = "run_key long, doc_id long, start int, windows int, content long, text_key long"
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def _smallest(values: np.ndarray, size: int) -> np.ndarray:
@@ -54,6 +59,20 @@ def _cut_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[starts].view(np.int64), starts, sizes
 
 
+def _text_key(text: bytes) -> int:
+    """Tells texts apart where a doc_id repeats."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(text)).astype(np.int64))
+
+
+def _content_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start on, from running sums of one polynomial over the text."""
+    powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(hashes), _BASE)])
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
+    back = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(hashes), _INVERSE)])
+    found = (sums[starts + sizes] - sums[starts]) * back[starts] + sizes.astype(np.uint64)
+    return (found ^ (found >> np.uint64(31))) * _BASE
+
+
 def _run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The key of every run, and whether one of its windows occurs again in the same text."""
     schema = pa.schema([("run_key", pa.int64()), ("repeats", pa.bool_())])
@@ -68,19 +87,18 @@ def _run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
     schema = pa.schema([(part.split()[0], kind) for part, kind in zip(_RUN.split(", "), kinds)])
     for batch in batches:
         parts: list[list[np.ndarray]] = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            hashes = word_hashes(text.as_py().encode().split())
+            whole = text.as_py().encode()
+            hashes = word_hashes(whole.split())
             if len(hashes) < WINDOW:
                 continue
             keys, starts, sizes = _cut_runs(hashes)
-            data = memoryview(hashes.tobytes())
-            content = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * (a + n + WINDOW - 1)]) for a, n in zip(starts.tolist(), sizes.tolist())]
-            parts.append([keys, np.full(len(starts), doc_id), starts, sizes, np.array(content, dtype=np.uint64).view(np.int64),
-                          np.full(len(starts), len(hashes))])
+            parts.append([keys, np.full(len(starts), doc_id), starts, sizes,
+                          _content_hashes(hashes, starts, sizes + WINDOW - 1).view(np.int64), np.full(len(starts), _text_key(whole))])
         if parts:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(column)).cast(kind) for column, kind in zip(zip(*parts), kinds)], schema=schema)
@@ -93,10 +111,11 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows: list[tuple] = []
         for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist()):
-            words = text.as_py().encode().split()
+            whole = text.as_py().encode()
+            words, text_key = whole.split(), _text_key(whole)
             rows += [(run["run_key"], run["content"], run["copies"], doc_id, run["start"],
                       b" ".join(words[run["start"] : run["start"] + run["windows"] + WINDOW - 1]))
-                     for run in runs if run["n_words"] == len(words)]
+                     for run in runs if run["text_key"] == text_key]
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
@@ -141,43 +160,57 @@ def _first_places(passages: pd.DataFrame) -> pd.DataFrame:
     return found[~itself | (passages["copies"].to_numpy()[own] > 1)]
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without(keep_layout: bool):
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
-    for batch in batches:
-        carried = batch.schema.names[3:]
-        rows: list[tuple] = []
-        for doc_id, text, stretches in zip(batch["doc_id"].to_pylist(), batch["text"], batch["stretches"]):
-            words = (text.as_py() or "").encode().split()
-            edge = np.zeros(len(words) + 1, dtype=np.int64)
-            for stretch in stretches.as_py() or ():
-                if stretch["n_words"] == len(words):
-                    edge[stretch["start"]] += 1
-                    edge[stretch["end"]] -= 1
-            removed = np.cumsum(edge[:-1]) > 0
-            kept = words if not removed.any() else [words[at] for at in np.flatnonzero(~removed)]
-            rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-        if rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)] + batch.columns[3:],
-                names=schema.names + carried)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried = batch.schema.names[3:]
+            rows: list[tuple] = []
+            for doc_id, text, stretches in zip(batch["doc_id"].to_pylist(), batch["text"], batch["stretches"]):
+                text = text.as_py()
+                whole = (text or "").encode()
+                words = whole.split()
+                edge = np.zeros(len(words) + 1, dtype=np.int64)
+                text_key = _text_key(whole) if stretches.is_valid else None
+                for stretch in stretches.as_py() or ():
+                    if stretch["text_key"] == text_key:
+                        edge[stretch["start"]] += 1
+                        edge[stretch["end"]] -= 1
+                removed = np.cumsum(edge[:-1]) > 0
+                kept = [words[at] for at in np.flatnonzero(~removed)] if removed.any() else words
+                left = text if keep_layout and len(kept) == len(words) else b" ".join(kept).decode()
+                rows.append((doc_id, len(words), len(words) - len(kept), left))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)] + batch.columns[3:],
+                    names=schema.names + carried)
+
+    return run
+
+
+def _with_any(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows that have (left_semi) or lack (left_anti) one of the ids, without moving a text."""
+    return texts.join(F.broadcast(ids.select("doc_id")), "doc_id", how)  # SENT_IDS at most
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """Word stretches (doc_id, n_words, start, end, first_doc, first_start) that occur earlier in ``docs``.
+    """Word stretches (doc_id, text_key, start, end, first_doc, first_start) that occur earlier in ``docs``.
 
     Every window of 20 words in a stretch also starts earlier: in a document with a smaller
-    doc_id, or before in the same one.  Stretches may overlap.  ``n_words`` is the document's length.
+    doc_id, or before in the same one.  Stretches may overlap.  ``text_key`` tells texts of one doc_id apart.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     shared = texts.select("text").mapInArrow(_run_keys, "run_key long, repeats boolean").groupBy("run_key").agg(
         F.count("*").alias("n"), F.max("repeats").alias("again")).where("n > 1 OR again").select("run_key")
     runs = stored(texts.mapInArrow(_runs, _RUN).join(shared, "run_key"), "runs")
     passages = runs.groupBy("run_key", "content").agg(
-        F.min(F.struct("doc_id", "start", "windows", "n_words")).alias("first"), F.count("*").alias("copies"))
-    asked = passages.groupBy("first.doc_id").agg(F.collect_list(F.struct(
-        "run_key", "content", "copies", "first.start", "first.windows", "first.n_words")).alias("runs"))
+        F.min(F.struct("doc_id", "start", "windows", "text_key")).alias("first"), F.count("*").alias("copies"))
+    asked = stored(passages.groupBy("first.doc_id").agg(F.collect_list(F.struct(
+        "run_key", "content", "copies", "first.start", "first.windows", "first.text_key")).alias("runs")), "asked")
+    holders = _with_any(texts, asked, "left_semi") if asked.count() <= SENT_IDS else texts
     passages = stored(
-        texts.join(asked, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+        holders.join(asked, "doc_id").select("doc_id", "text", "runs").mapInArrow(
             _cut_passages, "run_key long, content long, copies long, doc_id long, start int, words binary"), "passages")
     shards = max(1, -(-passages.count() // SHARD_PASSAGES))
     sizes = passages.groupBy("run_key").agg(F.count("*").alias("members"))
@@ -193,27 +226,32 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     start = F.col("start") + F.col("offset")
     return runs.drop("windows").join(found, ["run_key", "content"]).where(
         (F.col("first_doc") < F.col("doc_id")) | ((F.col("first_doc") == F.col("doc_id")) & (F.col("first_start") < start))
-    ).select("doc_id", "n_words", start.alias("start"), (start + F.col("windows") + WINDOW - 1).alias("end"), "first_doc", "first_start")
+    ).select("doc_id", "text_key", start.alias("start"), (start + F.col("windows") + WINDOW - 1).alias("end"), "first_doc", "first_start")
 
 
-def remove_repeated_passages(docs: DataFrame, carried: str | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, carried: str | None = None, keep_layout: bool = False) -> DataFrame:
     """Each whole text without the words of 20-word windows that occur earlier.
 
     Returns one row per row of ``docs``: doc_id, n_words, n_removed and text, the kept words with one
-    space between them.  What is earlier is judged on the input, not on what is left.  A null text has
-    no words.  A row without doc_id has no place in the order, so it loses nothing and takes nothing
-    from others.  Rows that repeat a doc_id count as one document and are judged alike.
+    space between them.  With ``keep_layout``, a text that loses nothing stays as it is.  What is earlier is judged on
+    the input, not on what is left.  A null text has no words.  A row without doc_id has no place in the order, so it
+    loses nothing and takes nothing from others.  Texts that share a doc_id are judged each for itself; where
+    both hold a passage at the same place, both keep it.
     ``carried`` names a column of ``docs`` to return as it is.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    stretches = repeated_stretches(texts).groupBy("doc_id").agg(
-        F.collect_set(F.struct("n_words", "start", "end")).alias("stretches"))
     others = docs.select(*([carried] if carried else []))
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others.columns)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others.columns)
+    stretches = stored(repeated_stretches(texts.select("doc_id", "text")).groupBy("doc_id").agg(
+        F.collect_set(F.struct("text_key", "start", "end")).alias("stretches")), "stretches")
+    if stretches.count() <= SENT_IDS:
+        whole = _with_any(texts, stretches, "left_semi").join(stretches, "doc_id").unionByName(
+            _with_any(texts, stretches, "left_anti"), allowMissingColumns=True)
+    else:
+        whole = texts.join(stretches, "doc_id", "left")
     schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
-    return whole.join(stretches, "doc_id", "left").select("doc_id", "text", "stretches", *others.columns).mapInArrow(
-        _without, StructType(schema.fields + others.schema.fields))
+    return whole.select("doc_id", "text", "stretches", *others.columns).mapInArrow(
+        _without(keep_layout), StructType(schema.fields + others.schema.fields))
 
 
 def remove_repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,20 @@ def test_table_and_missing_ids(spark, odd):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_of_one_id_are_judged_each_for_itself(spark):
+    passage, own = " ".join(f"p{n}" for n in range(25)), " ".join(f"w{n}" for n in range(32))
+    rows = [(1, passage, None, None), (2, f"{passage} a b c d e f g", None, None), (2, own, None, None), (3, own.replace(" ", "\n"), None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in remove_repeated_passages(docs).collect()) == [
+        (1, 0, passage), (2, 0, own), (2, 25, "a b c d e f g"), (3, 32, "")]
+    assert {r.text for r in remove_repeated_passages(docs.where("doc_id > 2"), keep_layout=True).collect()} == {rows[3][1]}
+
+
+def test_shuffled_texts_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SENT_IDS", 0)
+    check(spark, corpus(random.Random(3)))
+
+
 def test_index_finds_every_window():
     rng = np.random.default_rng(4)
     text = rng.integers(1, 4, 3000)

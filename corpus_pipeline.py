@@ -20,45 +20,36 @@ from rigsight.session import stored
 from rigsight.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a digest of the text: verdicts depend on it and doc_id, which may be null or repeated."""
-    return docs.withColumn("text_key", F.md5(F.col("text").cast("string")))
-
-
-def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join rows of equal doc_id and text, also null ones, to the one row that ``found`` has for them."""
-    found = found.dropDuplicates(["doc_id", "text_key"]).withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & F.col("text_key").eqNullSafe(F.col("found_key"))
-    return _keyed(docs).join(found, same, how)
-
-
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return _joined(docs, verdicts.where("kept").select("doc_id", "text_key"), "left_semi").select(*docs.columns)
-
-
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """The documents with new texts, and n_chars brought in line where a text changed."""
-    old = F.col("text")
-    return docs.withColumns({
-        "text": text, "n_chars": F.when(text.eqNullSafe(old), F.col("n_chars")).otherwise(F.length(text).cast("long"))})
+def _whole_row(docs: DataFrame, *without: str) -> Column:
+    """The columns of a document as one, so that an operator can hand them on."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in without))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or are mostly boilerplate."""
     model = learn_line_model(docs, read_table(spark, tables_dir, "labels"))
-    return _kept(docs, assess_quality(_keyed(docs), model, carried="text_key"))
+    judged = assess_quality(docs.select("doc_id", "text", _whole_row(docs).alias("row")), model, carried="row")
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _kept(docs, near_duplicates(_keyed(docs), carried="text_key"))
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Verdicts go by doc_id and a digest of the text, since a doc_id may be null or repeated.
+    """
+    keyed = docs.withColumn("text_key", F.md5(F.col("text").cast("string")))
+    kept = near_duplicates(keyed, carried="text_key").where("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("text_key").eqNullSafe(F.col("kept_key"))
+    return keyed.join(kept, same, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; documents without any keep their layout."""
-    shorter = remove_repeated_passages(_keyed(docs), carried="text_key").where("n_removed > 0").select(
-        "doc_id", "text_key", F.col("text").alias("left_text"))
-    return _with_text(_joined(docs, shorter, "left"), F.coalesce("left_text", "text")).select(*docs.columns)
+    left = remove_repeated_passages(
+        docs.select("doc_id", "text", _whole_row(docs, "text").alias("row")), carried="row", keep_layout=True)
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    return left.select("row.*", "text", n_chars.alias("new_n_chars")).drop("n_chars").withColumnRenamed("new_n_chars", "n_chars").select(*docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,20 +6,23 @@ are numbered locally and shifted by the row counts of the earlier partitions
 of the same group.  Those counts form a table of at most (partitions + groups)
 rows, so the only extra work is one small aggregate and one join.
 
-``exact_percentiles`` uses the ranks to pick the two order statistics around
-each requested rank and interpolates between them, so no group's values are
-ever buffered together.
+``dense_positions`` and ``exact_percentiles`` need no such order of all rows: they count
+per day or per range of values, and look closely only where it matters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.session import stored
 
+#: Ranges of values that a doubling is cut into when values are counted.
+RANGES = 4096
+MAX_DOUBLE = 1.7976931348623157e308
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -69,6 +72,15 @@ def rank_within(
     ).drop("_rk_part", "_rk_row", "_rk_first", "_rk_offset")
 
 
+def _value_range(value: Column) -> Column:
+    """Number of the narrow range that a value falls in; ranges are in the order of their values.
+
+    A doubling has ``RANGES`` of them, on either side of zero. NaN comes last, as in sorting.
+    """
+    size = F.floor((F.log2(F.least(F.abs(value), F.lit(MAX_DOUBLE))) + 1080) * RANGES) + 1
+    return F.when(F.isnan(value), F.lit(1 << 62)).when(value == 0, F.lit(0)).when(value > 0, size).otherwise(-size)
+
+
 def exact_percentiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -84,39 +96,41 @@ def exact_percentiles(
     sorted as x_0 <= ... <= x_(n-1) and r = fraction * (n - 1):
     value = x_floor(r) + (r - floor(r)) * (x_ceil(r) - x_floor(r)).
     Groups without a non-null value give no rows.
+
+    Nothing is sorted as a whole.  Values are counted per narrow range, and only the ranges
+    that hold a wanted rank are looked at again, as distinct values with their counts.
     """
     group_cols = list(group_cols)
-    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_pv")).where(
-        F.col("_pv").isNotNull()
-    )
-    ranked = rank_within(values, group_cols, ["_pv"], rank_col="_prank", size_col="_pn")
-
-    fractions = F.array(
-        *[
-            F.struct(F.lit(lab).cast(label_type).alias(label_col), F.lit(float(frac)).alias("_pfrac"))
-            for lab, frac in probs
-        ]
-    )
-    sizes = ranked.select(*group_cols, "_pn").distinct()
-    wanted = (
-        sizes.select(*group_cols, "_pn", F.inline(fractions))
-        .withColumn("_pr", F.col("_pfrac") * (F.col("_pn") - 1).cast("double"))
-        .withColumn("_plo", F.floor("_pr").cast("long"))
-        .withColumn("_phi", F.ceil("_pr").cast("long"))
-    )
-    needed = wanted.select(*group_cols, F.explode(F.array_distinct(F.array("_plo", "_phi"))).alias("_prank"))
-    picked = ranked.join(needed.distinct(), [*group_cols, "_prank"], "left_semi").select(
-        *group_cols, "_prank", "_pv"
-    )
-    lo = picked.select(*group_cols, F.col("_prank").alias("_plo"), F.col("_pv").alias("_xlo"))
-    hi = picked.select(*group_cols, F.col("_prank").alias("_phi"), F.col("_pv").alias("_xhi"))
-    out = wanted.join(lo, [*group_cols, "_plo"]).join(hi, [*group_cols, "_phi"])
-    frac = F.col("_pr") - F.col("_plo").cast("double")
-    return out.select(
-        *group_cols,
-        label_col,
-        (F.col("_xlo") + frac * (F.col("_xhi") - F.col("_xlo"))).alias(out_col),
-    )
+    keys = [*group_cols, "_range"]
+    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_pv")).where(F.col("_pv").isNotNull()).withColumn(
+        "_range", _value_range(F.col("_pv")))
+    in_group = Window.partitionBy(*group_cols)
+    ranges = values.groupBy(*keys).agg(F.count("*").alias("_in_range")).withColumns({
+        "_pn": F.sum("_in_range").over(in_group),
+        "_before": F.sum("_in_range").over(in_group.orderBy("_range")) - F.col("_in_range")})
+
+    def place(fraction: float) -> Column:
+        return F.lit(float(fraction)) * (F.col("_pn") - 1).cast("double")
+
+    def between(rank: Column, first: Column, count: Column) -> Column:
+        return (rank >= first) & (rank < first + count)
+
+    wanted = F.array_distinct(F.array(*[end(place(fraction)).cast("long") for _, fraction in probs for end in (F.floor, F.ceil)]))
+    chosen = ranges.withColumn("_ranks", F.filter(wanted, lambda rank: between(rank, F.col("_before"), F.col("_in_range")))).where(
+        F.size("_ranks") > 0).drop("_in_range")
+    counted = values.join(chosen, keys).groupBy(*keys, "_pv").agg(
+        F.count("*").alias("_equal"), *[F.first(name).alias(name) for name in ("_pn", "_before", "_ranks")])
+    first = F.col("_before") + F.sum("_equal").over(Window.partitionBy(*keys).orderBy("_pv")) - F.col("_equal")
+    found = counted.withColumn("_first", first).select(
+        *group_cols, "_pn", "_pv", F.explode(F.filter("_ranks", lambda rank: between(rank, F.col("_first"), F.col("_equal")))).alias("_rank")
+    ).groupBy(*group_cols, "_pn").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_pv"))).alias("_at"))  # two for each percentile
+
+    def percentile(label: object, fraction: float) -> Column:
+        low, high = (F.element_at("_at", end(place(fraction)).cast("long")) for end in (F.floor, F.ceil))
+        return F.struct(F.lit(label).cast(label_type).alias(label_col),
+                        (low + (place(fraction) - F.floor(place(fraction))) * (high - low)).alias(out_col))
+
+    return found.select(*group_cols, F.inline(F.array(*[percentile(label, fraction) for label, fraction in probs])))
 
 
 def dense_positions(
@@ -126,8 +140,15 @@ def dense_positions(
     """Number each group's distinct ``time_col`` values from 0 in time order.
 
     Returns one row per group and distinct time with the position (int) and
-    the group's number of distinct times.
+    the group's number of distinct times.  Times are numbered within their day and moved on by the
+    number of times on earlier days, so no task has to see more of a group than a day.
     """
-    distinct = df.select(*group_cols, time_col).where(F.col(time_col).isNotNull()).distinct()
-    ranked = rank_within(distinct, group_cols, [time_col], rank_col=pos_col, size_col=size_col)
-    return ranked.withColumn(pos_col, F.col(pos_col).cast("int"))
+    days = [*group_cols, "_day"]
+    times = df.select(*group_cols, time_col).where(F.col(time_col).isNotNull()).distinct().withColumn("_day", F.to_date(time_col))
+    in_group = Window.partitionBy(*group_cols)
+    per_day = times.groupBy(*days).agg(F.count("*").alias("_on_day")).select(
+        *days, F.sum("_on_day").over(in_group).alias(size_col),
+        (F.sum("_on_day").over(in_group.orderBy("_day")) - F.col("_on_day")).alias("_before"))
+    numbered = times.withColumn("_in_day", F.row_number().over(Window.partitionBy(*days).orderBy(time_col)))
+    return numbered.join(per_day, days).select(
+        *group_cols, time_col, (F.col("_before") + F.col("_in_day") - 1).cast("int").alias(pos_col), size_col)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rigsight.operators.detectors import hbos, knn
+from rigsight.operators.detectors import hbos, knn, models
 from rigsight.session import fresh_folder
 from tests.compare import assert_same
 
@@ -123,3 +123,28 @@ def test_unseen_run_of_faults_scores_high_against_the_training_run(spark):
         assert r.score == pytest.approx(nearest[4])
     assert all(r.anomaly == 1 for r in out if r.run_id == 2)
     assert sum(r.anomaly for r in out if r.run_id == 1) == 10
+
+
+def test_mcd_sees_through_a_tight_cluster(spark):
+    rng = np.random.default_rng(8)
+    bulk, cluster = rng.normal(size=(700, 3)) @ np.diag([1, 2, 3]), 30 + 0.01 * rng.normal(size=(300, 3))  # made-up outliers
+    rows = [(n, [float(v) for v in row]) for n, row in enumerate(np.r_[bulk, cluster])]
+    train = spark.createDataFrame(rows, "n long, x array<double>").selectExpr("timestamp_seconds(n)::timestamp_ntz AS snapshot_time", "x", "n")
+    model = models.mcd_fit(train)
+    assert model["converged"]
+    np.testing.assert_allclose(model["mu"], 0, atol=0.3)
+    scores = train.select("n", models.mcd_score(F.col("x"), model).alias("s")).toPandas().set_index("n").s
+    assert scores[700:].min() > 10 * scores[:700].quantile(0.95)
+
+
+def test_share_outside_the_one_class_svm(spark):
+    rng = np.random.default_rng(9)
+    rows = [(n, [float(v) for v in row]) for n, row in enumerate(rng.normal(size=(1000, 4)))]
+    train = spark.createDataFrame(rows, "n long, x array<double>").selectExpr("timestamp_seconds(n)::timestamp_ntz AS snapshot_time", "x", "n")
+    for nu in (0.5, 0.1):
+        model = models.ocsvm_fit(train, nu=nu)
+        assert model["converged"]
+        scores = train.select("n", models.ocsvm_score(F.col("x"), model, spark).alias("s")).toPandas().set_index("n").s
+        assert abs((scores > 0).mean() - nu) <= 0.01
+        far = np.array([sum(v * v for v in x) for _, x in rows])
+        assert np.corrcoef(scores.sort_index(), far)[0, 1] > 0.6

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigsight.functions.columns import DETECTORS, seconds_between
-from rigsight.session import fresh_folder
+from rigsight.session import fresh_folder, stored
 from rigsight.sources.maintenance import run_failures
 from rigsight.sources.readings import CLEAN_READINGS_CTE, clean_readings
 from rigsight.sources.scores import CURRENT_SCORES_CTE, load_current_scores
@@ -236,7 +236,7 @@ def top_by_detector_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detector_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the wide flag/score table, export one CSV folder per run, return the table."""
-    matrix = detector_matrix(load_current_scores(spark, tables_dir))
+    matrix = stored(detector_matrix(load_current_scores(spark, tables_dir)), "detector_matrix")
     path = fresh_folder(spark, "detector_matrix_csv")
     export_per_run(matrix, path)
     return matrix

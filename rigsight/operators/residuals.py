@@ -16,6 +16,7 @@ from rigsight.functions.columns import bearing_of, floor_fraction, round_half_ev
 from rigsight.functions.frames import BLOCK_ROWS, home_rows, with_halo_blocks
 from rigsight.functions.ranking import dense_positions, exact_percentiles
 from rigsight.operators.series import POSITIONS_CTE, standard_scale
+from rigsight.session import stored
 from rigsight.sources.maintenance import bearing_failures
 from rigsight.sources.predictions import CURRENT_PREDICTIONS_CTE, load_current_predictions
 from rigsight.sources.readings import CLEAN_READINGS_CTE, clean_readings
@@ -209,6 +210,11 @@ def load_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return residuals(clean_readings(spark, tables_dir), load_current_predictions(spark, tables_dir))
 
 
+def _stored_alarms(res: DataFrame) -> DataFrame:
+    """Level-one alarms, written once: densities read them for hits, positions and the channels of each bearing."""
+    return stored(residual_alarms(stored(res, "residuals")), "residual_alarms")
+
+
 def residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_residuals(spark, tables_dir)
 
@@ -241,21 +247,21 @@ def residual_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slice_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarm density over the last thousand snapshots of each run."""
-    return slice_series(residual_alarms(load_residuals(spark, tables_dir))).select(
+    return slice_series(_stored_alarms(load_residuals(spark, tables_dir))).select(
         *MODEL_KEY, "bearing", "snapshot_time", "slice_position", "density")
 
 
 def alarm_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alarm_density(residual_alarms(load_residuals(spark, tables_dir)))
+    return alarm_density(_stored_alarms(load_residuals(spark, tables_dir)))
 
 
 def first_sustained_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return first_sustained_alarms(alarm_density(residual_alarms(load_residuals(spark, tables_dir))))
+    return first_sustained_alarms(alarm_density(_stored_alarms(load_residuals(spark, tables_dir))))
 
 
 def failure_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = load_residuals(spark, tables_dir)
-    sustained = first_sustained_alarms(alarm_density(residual_alarms(res)))
+    res = stored(load_residuals(spark, tables_dir), "residuals")
+    sustained = first_sustained_alarms(alarm_density(stored(residual_alarms(res), "residual_alarms")))
     return failure_lead_time(res, sustained, read_table(spark, tables_dir, "maintenance_log"))
 
 

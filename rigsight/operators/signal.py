@@ -20,7 +20,7 @@ from rigsight.functions.columns import floor_fraction, layout_table
 from rigsight.functions.frames import BLOCK_ROWS
 from rigsight.functions.ranking import dense_positions
 from rigsight.operators.series import SEQ_LEN, forecast_windows
-from rigsight.session import fresh_folder, ship_package
+from rigsight.session import fresh_folder, ship_package, stored
 from rigsight.sources.snapshots import ACCEPTED_CTE, LONG_CTE, accepted_waveforms, ingest, read_snapshots_long
 from rigsight.sources.tables import read_table
 
@@ -313,7 +313,7 @@ def _positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_abs_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarise every accepted file and write one CSV series per run."""
-    series = mean_abs_series(accepted_waveforms(spark, tables_dir))
+    series = stored(mean_abs_series(accepted_waveforms(spark, tables_dir)), "mean_abs_series")
     export_series(series, fresh_folder(spark, "mean_abs_series_csv"))
     return series
 

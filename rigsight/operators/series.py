@@ -1,7 +1,7 @@
 """Series preparation: snapshot positions, splits, scaling, run vectors and windows.
 
-Positions number a run's distinct snapshot times from 0 with the distributed
-ranking of ``rigsight.functions.ranking``, so a very long run is spread over
+Positions number a run's distinct snapshot times from 0, day by day
+(``rigsight.functions.ranking``), so a very long run is spread over
 many tasks.  Training statistics are small aggregates per (run, channel) joined
 back to the rows.  Windows are row frames evaluated per block of positions
 (``rigsight.functions.frames``), never over a whole run in one task.

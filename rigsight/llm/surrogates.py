@@ -17,6 +17,8 @@ from rigsight.session import stored
 from rigsight.sources.tables import read_table
 
 KEY = "surrogates"
+#: Digests of texts that are sent to every task, about 100 bytes each, to tell which texts need replacements.
+SENT_KEYS = 500_000
 #: Kinds of people: by the gender that a title tells, or unknown.
 PEOPLE = ["male", "female", "person"]
 
@@ -259,17 +261,22 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     by_text = stored(
         mentions.join(_shared_surrogates(mentions, key), ["kind", "normal"])
         .groupBy("text_key").agg(F.sort_array(F.collect_list(written)).alias("found")), "replacements")
-    # every mention comes with an entity that the plain pattern finds, so other texts need no look-up and stay where they are
-    found_any = F.coalesce(F.col("text").rlike(_HINT) & F.col("text").rlike(ENTITY), F.lit(False))
-    rows = docs.where(found_any).select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), text_key.alias("text_key"))
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), text_key.alias("text_key"))
     text = F.col("row").getField("text")
+    # only texts that hold an entity need the look-up; the others stay where they are
+    if by_text.count() <= SENT_KEYS:
+        keys = F.broadcast(by_text.select("text_key"))
+        holders, others = (rows.join(keys, "text_key", how) for how in ("left_semi", "left_anti"))
+    else:
+        # every mention comes with an entity that the plain pattern finds
+        found_any = F.coalesce(text.rlike(_HINT) & text.rlike(ENTITY), F.lit(False))
+        holders, others = rows.where(found_any), rows.where(~found_any)
     pieces = F.zip_with(F.split(text, _entity_pattern(_people(text))), F.col("found.written"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    replaced = F.when(F.col("found").isNull(), text).otherwise(F.array_join(pieces, ""))
     # copies of a text share one set of surrogates
-    written = F.when(F.col("found").isNull(), text).otherwise(F.array_join(pieces, ""))
-    replaced = rows.join(by_text, "text_key", "left").select(
-        *((written if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns if name != "n_replaced"),
-        F.coalesce(F.size("found"), F.lit(0)).alias("n_replaced"))
-    return replaced.unionByName(docs.where(~found_any).withColumn("n_replaced", F.lit(0)))
+    return holders.join(by_text, "text_key", "left").select("row", replaced.alias("text"), F.coalesce(F.size("found"), F.lit(0)).alias("n_replaced")).unionByName(
+        others.select("row", text.alias("text"), F.lit(0).alias("n_replaced"))
+    ).select(*((F.col("text") if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns if name != "n_replaced"), "n_replaced")
 
 
 def replace_personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from rigsight.llm import surrogates
 from rigsight.llm.secret_findings import find_candidates, judge_findings, secret_findings_job, seed_labels
 from rigsight.llm.surrogates import ENTITY, replace_personal_data, surrogate_table
 
@@ -34,7 +37,9 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert not any(old in joined for old in ("5132", "ann.lee", "74.42.69.78", "Smith", "Bell", "Петрова", "a.b@c", "3704"))
 
 
-def test_mentions_of_one_person_share_a_surrogate(spark):
+@pytest.mark.parametrize("sent", [0, 500_000])
+def test_mentions_of_one_person_share_a_surrogate(spark, monkeypatch, sent):
+    monkeypatch.setattr(surrogates, "SENT_KEYS", sent)
     rows = [
         (1, "Mr John Smith called. John Smith left. Mr Smith returned, and Smith's car too. Smithson and Brown-Smith stayed."),
         (2, "Mr. John Smith met Mrs Smith and Prof. Dr. Anna Weber-Lang; later Weber-Lang and Dr Smith wrote to j.Smith@mail.example."),

@@ -45,12 +45,11 @@ def approx_knn_scores(rows: DataFrame, k: int = K, neighbours: int = 24, project
             c["snapshot_time"].alias("other"),
         ),
     )
-    cands = near.select("run_id", "snapshot_time", F.inline(dist))
+    # the k nearest overall are among the k nearest along each projection
+    nearest = near.select("run_id", "snapshot_time", F.inline(F.slice(F.array_sort(dist), 1, k)))
     # the same neighbour found along several projections counts once
-    cands = cands.dropDuplicates(["run_id", "snapshot_time", "other"])
-    top = cands.groupBy("run_id", "snapshot_time").agg(
-        F.slice(F.array_sort(F.collect_list("d")), 1, k).alias("_top")
-    )
+    top = nearest.groupBy("run_id", "snapshot_time").agg(
+        F.slice(F.array_sort(F.collect_set(F.struct("d", "other"))), 1, k).getField("d").alias("_top"))
     approx = top.where(F.size("_top") >= k).select("run_id", "snapshot_time", F.element_at("_top", k).alias("score"))
     short = rows.join(approx.select("run_id", "snapshot_time"), ["run_id", "snapshot_time"], "left_anti")
     short_runs = short.select("run_id").distinct()

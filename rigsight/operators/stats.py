@@ -20,6 +20,8 @@ SCORE_PERCENTILES = [(50, 0.50), (90, 0.90), (95, 0.95), (99, 0.99)]
 POOLED_QUANTILES = [i / 100 for i in range(80, 100)]
 HIST_BINS = 30
 DENSITY_GRID = 200
+# Width of a density box and reach of a kernel, in bandwidths, and the terms of a box's series.
+DENSITY_BOX, DENSITY_REACH, DENSITY_TERMS = 0.5, 39.0, 20
 # Ranks at which a quantile sketch is read; half a step is a quarter of a thousandth.
 RANK_STEPS = 2000
 
@@ -102,29 +104,45 @@ def value_histogram(clean: DataFrame, bins: int = HIST_BINS) -> DataFrame:
 def score_density(current: DataFrame, grid: int = DENSITY_GRID) -> DataFrame:
     """Gaussian kernel density of each run's detector scores on a fixed grid.
 
-    Bandwidth h = s * n^(-1/5) from the sample std s.  Each score adds its
-    kernel to all grid points and the sums are combined map-side, so work is
-    ``grid`` times the score count, spread over all tasks.
+    Bandwidth h = s * n^(-1/5) from the sample std s.  Scores are summed up in boxes of half a
+    bandwidth as a few moments around the middle of the box, from which a short series gives the
+    box's kernels at any point (a fast Gauss transform).  So each score is read once, and only
+    boxes meet the grid.  The sums differ from direct ones by rounding only.
     """
-    stats = current.groupBy("run_id", "detector").agg(
+    keys = ["run_id", "detector"]
+    stats = current.groupBy(*keys).agg(
         F.count("score").alias("_n"), F.stddev_samp("score").alias("_s"),
         F.min("score").alias("_lo"), F.max("score").alias("_hi"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    step = (F.col("_hi") - F.col("_lo") + 6 * F.col("_h")) / F.lit(float(grid - 1))
-    terms = current.join(stats, ["run_id", "detector"]).select(
-        "run_id", "detector", "score", "_n", "_h", "_lo", step.alias("_step"),
-        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_idx"),
-    )
-    x = F.col("_lo") - 3 * F.col("_h") + F.col("grid_idx") * F.col("_step")
-    kern = F.exp(-F.pow((x - F.col("score")) / F.col("_h"), 2) / 2)
-    dens = terms.groupBy("run_id", "detector", "grid_idx").agg(
-        F.sum(kern).alias("_sum"), F.first(x).alias("x"), F.first("_n").alias("_n"), F.first("_h").alias("_h")
+    h = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    stats = stats.select(*keys, "_n", h.alias("_h"), "_lo", ((F.col("_hi") - F.col("_lo") + 6 * h) / F.lit(float(grid - 1))).alias("_step"))
+
+    # exp(-(t - y)^2 / 2) = exp(-t^2 / 2) * sum over k of t^k * exp(-y^2 / 2) * y^k / k!
+    y = (F.col("score") - F.col("_lo")) / F.col("_h") - (F.col("_box") + 0.5) * DENSITY_BOX
+    moments = [F.sum(F.exp(-F.col("_y") * F.col("_y") / 2) * F.pow("_y", F.lit(float(k))) / math.factorial(k)).alias(f"_m{k}")
+               for k in range(DENSITY_TERMS)]
+    boxes = (
+        current.where(F.col("score").isNotNull()).join(stats.select(*keys, "_h", "_lo"), keys)
+        .withColumn("_box", F.floor((F.col("score") - F.col("_lo")) / F.col("_h") / DENSITY_BOX))
+        .select(*keys, "_box", y.alias("_y")).groupBy(*keys, "_box").agg(*moments)
     )
+    points = stats.withColumn("grid_idx", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))).select(
+        *keys, "grid_idx", "_n", "_h", (F.col("_lo") - 3 * F.col("_h") + F.col("grid_idx") * F.col("_step")).alias("x"))
+
+    # a box reaches the grid points at which its kernels are above zero in double precision
+    middle = (F.col("_box") + 0.5) * DENSITY_BOX + 3
+    step = F.col("_step") / F.col("_h")
+    first = F.greatest(F.ceil((middle - DENSITY_REACH) / step), F.lit(0))
+    last = F.least(F.floor((middle + DENSITY_REACH) / step), F.lit(grid - 1))
+    near = boxes.join(stats.select(*keys, "_h", "_step"), keys).where(first <= last).withColumn(
+        "grid_idx", F.explode(F.sequence(first.cast("int"), last.cast("int")))).withColumn("_t", F.col("grid_idx") * step - middle)
+    series = F.col(f"_m{DENSITY_TERMS - 1}")
+    for k in reversed(range(DENSITY_TERMS - 1)):
+        series = series * F.col("_t") + F.col(f"_m{k}")
+    sums = near.groupBy(*keys, "grid_idx").agg(F.sum(F.exp(-F.col("_t") * F.col("_t") / 2) * series).alias("_sum"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return dens.select(
-        "run_id", "detector", F.col("grid_idx").cast("int"), "x", (F.col("_sum") / norm).alias("density")
-    )
+    return points.join(sums, [*keys, "grid_idx"], "left").select(
+        *keys, "grid_idx", "x", (F.coalesce("_sum", F.lit(0.0)) / norm).alias("density"))
 
 
 def score_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,21 +62,28 @@ def model_forecasts(windows: DataFrame, model) -> DataFrame:
     return windows.withColumn("forecast", F.transform(predict(inputs), lambda v: F.when(~F.isnan(v), v)))
 
 
-def alarm_counts(forecasts: DataFrame, loss: Callable[[Column, Column], Column], test_size: float = 0.6, k: float = 3.0) -> DataFrame:
+def _residuals() -> Column:
+    return F.transform(F.arrays_zip("target", "forecast"), lambda v: v["target"] - v["forecast"])
+
+
+def alarm_boundaries(forecasts: DataFrame, test_size: float = 0.6, k: float = 3.0) -> DataFrame:
+    """Per run, bounds: each slot's mean + k * std of its residuals over the run's first pairs."""
+    pairs = forecasts.groupBy("run_id").agg(F.count("*").alias("_m"))
+    early = forecasts.join(pairs, "run_id").where(F.col("position") - SEQ_LEN < floor_fraction(F.col("_m"), 1.0 - test_size))
+    return early.select("run_id", F.posexplode(_residuals()).alias("slot", "e")).groupBy("run_id", "slot").agg(
+        (F.avg("e") + k * F.stddev_pop("e")).alias("bound")
+    ).groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "bound"))).alias("bounds"))  # a slot per feature and bearing
+
+
+def alarm_counts(forecasts: DataFrame, bounds: DataFrame, loss: Callable[[Column, Column], Column] = absolute_error) -> DataFrame:
     """Per run, pair and bearing: alarms among its features, and the sum and number of its losses.
 
-    A feature's boundary is mean + k * std of its residuals over the run's first pairs; a pair is an alarm where the
-    squared residual exceeds it.  Residuals are null where the target or forecast is.
+    A feature is an alarm where its squared residual exceeds its boundary.  Residuals are null where the target or
+    forecast is.
     """
-    both = F.arrays_zip("target", "forecast")
     rows = forecasts.select(
-        "run_id", "position", "target_time", F.transform(both, lambda v: v["target"] - v["forecast"]).alias("e"),
-        F.transform(both, lambda v: loss(v["target"], v["forecast"])).alias("loss"))
-    pairs = rows.groupBy("run_id").agg(F.count("*").alias("_m"))
-    early = rows.join(pairs, "run_id").where(F.col("position") - SEQ_LEN < floor_fraction(F.col("_m"), 1.0 - test_size))
-    bounds = early.select("run_id", F.posexplode("e").alias("slot", "e")).groupBy("run_id", "slot").agg(
-        (F.avg("e") + k * F.stddev_pop("e")).alias("bound")
-    ).groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "bound"))).alias("bounds"))  # a slot per feature and bearing
+        "run_id", "position", "target_time", _residuals().alias("e"),
+        F.transform(F.arrays_zip("target", "forecast"), lambda v: loss(v["target"], v["forecast"])).alias("loss"))
 
     def of_bearing(bearing: Column) -> Column:
         slots = F.transform(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)), lambda feature: feature * N_BEARINGS + bearing - 1)
@@ -109,7 +116,7 @@ def judge_model(windows: DataFrame, runs: DataFrame, model=None, loss: Callable[
     target and forecast.  ``first_time`` is the first pair with a density over one half.
     """
     scored = stored(model_forecasts(windows, model or SlotMeans()).select("run_id", "position", "target_time", "target", "forecast"), "forecasts")
-    found = with_density(alarm_counts(scored, loss)).groupBy("run_id", "bearing").agg(
+    found = with_density(alarm_counts(scored, alarm_boundaries(scored), loss)).groupBy("run_id", "bearing").agg(
         F.try_divide(F.sum("loss"), F.sum("n_losses")).alias("mean_loss"), F.sum("n_alarms").alias("n_alarms"),
         F.max("density").alias("max_density"), F.min(F.when(F.col("density") > 0.5, F.col("target_time"))).alias("first_time"))
     return found.join(runs.select("run_id", "broken_bearings"), "run_id", "left").select(

@@ -257,25 +257,28 @@ def series_position(positioned: DataFrame, runs: DataFrame) -> DataFrame:
         (F.col("p") / F.col("sample_rate_hz")).alias("elapsed_s"))
 
 
-def scaled_forecast_pairs(vectors: DataFrame, test_size: float = 0.6, seq_len: int = SEQ_LEN,
-                          block: int = BLOCK_ROWS) -> DataFrame:
-    """Every run's forecast pairs after min-max scaling on the run's leading prefix, with the run's ``n``."""
+def scaling_limits(vectors: DataFrame, test_size: float = 0.6) -> DataFrame:
+    """Each run's smallest and largest value per slot over its leading prefix: run_id, limits (slot to the two)."""
     fit = F.col("position") < floor_fraction(F.col("n"), 1.0 - float(test_size))
-    slots = vectors.select("run_id", "position", "n", F.posexplode("x").alias("slot", "v"))
-    stats = slots.where(fit & F.col("v").isNotNull()).groupBy("run_id", "slot").agg(
-        F.min("v").alias("_lo"), F.max("v").alias("_hi")
-    )
-    width = vectors.groupBy("run_id").agg(F.max(F.size("x")).alias("_w"))
-    packed = stats.join(width, "run_id").groupBy("run_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("_lo", "_hi")))).alias("_st")
-    )
+    slots = vectors.where(fit).select("run_id", F.posexplode("x").alias("slot", "v")).where(F.col("v").isNotNull())
+    return slots.groupBy("run_id", "slot").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).groupBy("run_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("lo", "hi")))).alias("limits"))
+
 
+def scale_slots(vectors: DataFrame, limits: DataFrame) -> DataFrame:
+    """Vectors with each slot of x moved and scaled to its run's limits; slots without limits become null."""
     def scale(v, i):
-        st = F.try_element_at(F.col("_st"), i)
-        spread = st["_hi"] - st["_lo"]
-        return F.when(spread == 0, v - st["_lo"]).otherwise(F.try_divide(v - st["_lo"], spread))
+        known = F.try_element_at("limits", i)
+        spread = known["hi"] - known["lo"]
+        return F.when(spread == 0, v - known["lo"]).otherwise(F.try_divide(v - known["lo"], spread))
 
-    scaled = vectors.join(packed, "run_id", "left").withColumn("x", F.transform("x", scale)).drop("_st")
+    return vectors.join(limits, "run_id", "left").withColumn("x", F.transform("x", scale)).drop("limits")
+
+
+def scaled_forecast_pairs(vectors: DataFrame, test_size: float = 0.6, seq_len: int = SEQ_LEN,
+                          block: int = BLOCK_ROWS) -> DataFrame:
+    """Every run's forecast pairs after min-max scaling on the run's leading prefix, with the run's ``n``."""
+    scaled = scale_slots(vectors, scaling_limits(vectors, test_size))
     pairs = forecast_windows(scaled.withColumn("width", F.size("x")), seq_len, block)
     return pairs.join(vectors.select("run_id", "n").distinct(), "run_id")
 
@@ -307,7 +310,7 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    waves = accepted_waveforms(spark, tables_dir)
+    waves = stored(accepted_waveforms(spark, tables_dir), "waveforms")  # read for positions, samples and fits
     return with_global_position(read_snapshots_long(waves), waves)
 
 

@@ -12,6 +12,8 @@ RAW_TABLES = (
     "detector_scores",
     "model_predictions",
     "maintenance_log",
+    "archive_runs",
+    "archive_files",
 )
 
 

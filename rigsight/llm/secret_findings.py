@@ -2,13 +2,16 @@
 
 Candidates are long unbroken strings that hold a digit or a provider's prefix, and all
 values assigned to a credential word, whatever their length and symbols.  The forest
-judges each by its length, its changes between kinds of characters, how much of it common
-words cover, the place it was found in, and the words beside it.  Everything runs as column
-expressions and Spark ML.
+judges each by its length, how unusual its characters follow each other, how much of it
+common words cover, the place it was found in, and the words beside it.  The common words and
+the usual order of characters are learned from the texts themselves.  First labels come from what
+the forest doesn't see.  Everything runs as column expressions and Spark ML.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -32,17 +35,18 @@ _VALUE_END = r"&\w{1,40}=|[.,;:)\]}>\"'`]{1,9}(?:\s|$)|[\"'`][,;:)\]}>]"
 _ASSIGNED = rf"{_ASSIGNMENT}(?:{_QUOTED}|(?![=>\"'`])(?:(?!{_VALUE_END})\S)++)"
 #: Possessive repeats keep the scan linear on unbroken strings of any length.
 CANDIDATE = rf"(?:{_ASSIGNED}|(?<!{_BODY})(?:(?:{PROVIDER_KEY})|(?=[A-Za-z+/_-]*+\d){_BODY}{{16,}}+={{0,2}})(?!{_BODY}))"
-#: Words that identifiers and placeholders are made of.
-COMMON_WORDS = [
-    "example", "sample", "test", "dummy", "default", "version", "index", "file", "image", "page", "data", "user", "name", "time",
-    "date", "node", "item", "list", "table", "value", "build", "release", "commit", "hash", "build", "report", "page", "section",
-    "chapter", "figure", "http", "html", "json", "static", "assets", "content", "module", "package", "license", "copyright",
-]
+#: A word belongs to the corpus's dictionary from this share of all its words, and this number, on; so it holds a million words at most.
+COMMON_SHARE, COMMON_COUNT = 1e-6, 3
+#: Contexts from which on a string counts as public.
+RECURRING = 5
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Parts of a path or source name that hold made-up credentials.
 SAMPLE_PLACES = r"(?i)test|example|sample|mock|fixture|doc|tutorial"
 CONTEXT = 40
-FEATURES = ["length", "changes", "digit_share", "upper_share", "letter_repeats", "word_share", "sample_place", "after_credential_word",
-            "assigned", "quoted", "provider_prefix", "words_beside"]
+FEATURES = ["length", "surprise", "changes", "digit_share", "upper_share", "letter_repeats", "word_share", "sample_place",
+            "credential_near", "credential_gap", "after_credential_word", "words_beside"]
+#: Words between a credential word and a string from which on the two have nothing to do with each other.
+FAR = 9
 #: Labelled findings that the forest learns from, about, chosen by a hash.
 LEARNED_FINDINGS = 50_000
 TREES, DEPTH, SEED = 30, 6, 17
@@ -52,11 +56,52 @@ def _share(text: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.greatest(F.length(text), F.lit(1))
 
 
+def common_words(docs: DataFrame) -> DataFrame:
+    """The corpus's dictionary: every common word in lower case, with the number of times it occurs."""
+    words = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), "[^a-z]+")).alias("word")).where(F.length("word") > 2)
+    counts = stored(words.groupBy("word").agg(F.count("*").alias("times")).where(F.col("times") >= COMMON_COUNT), "words")
+    least = (counts.agg(F.sum("times")).first()[0] or 0) * COMMON_SHARE
+    return counts.where(F.col("times") >= least)
+
+
+def transition_costs(words: DataFrame) -> list[float]:
+    """Bits that each step from one letter to the next costs in common words, as a square table by rows.
+
+    Row and column 0 stand for the start and end of a word, and for whatever is no letter.
+    """
+    size = len(_LETTERS) + 1
+    steps = words.select("times", _codes(F.concat(F.lit(" "), F.col("word"), F.lit(" "))).alias("codes")).select(
+        "times", F.explode(_steps(F.col("codes"))).alias("step"))
+    times = {r.step: r.times for r in steps.groupBy("step").agg(F.sum("times").alias("times")).collect()}  # 27 x 27 at most
+    table = [[times.get(row * size + column, 0) + 1 for column in range(size)] for row in range(size)]
+    return [math.log2(sum(row) / count) for row in table for count in row]
+
+
+def _codes(text: Column) -> Column:
+    return F.transform(F.split(F.lower(text), ""), lambda letter: F.when(letter == "", 0).otherwise(F.instr(F.lit(_LETTERS), letter)))
+
+
+def _steps(codes: Column) -> Column:
+    both = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: a * (len(_LETTERS) + 1) + b)
+    return F.when(F.size(codes) > 1, both).otherwise(F.array().cast("array<int>"))
+
+
+def _word_shares(candidates: DataFrame, words: DataFrame) -> DataFrame:
+    """Per different candidate (by ``key``), the share of its characters that lie in common words."""
+    parts = F.regexp_extract_all(F.regexp_replace("candidate", "([a-z])([A-Z])", "$1 $2"), F.lit("([A-Za-z]{3,})"), F.lit(1))
+    found = candidates.groupBy("key").agg(F.first("candidate").alias("candidate")).select(
+        "key", F.length("candidate").alias("size"), F.explode(parts).alias("part")).withColumn("word", F.lower("part"))
+    return found.join(words.select("word"), "word").groupBy("key").agg((F.sum(F.length("word")) / F.first("size")).alias("word_share"))
+
+
 def find_candidates(docs: DataFrame, place: str | None = None) -> DataFrame:
     """Every candidate of each text: doc_id, at (its order in the text), candidate, before, after, and the features.
 
-    ``place`` names a column with the path or source of a text.  Null texts have no candidates.
+    ``place`` names a column with the path or source of a text.  Null texts have no candidates.  The words and
+    letters of all ``docs`` are counted first.
     """
+    words = common_words(docs)
+    costs = F.split(F.lit(",".join(map(str, transition_costs(words)))), ",").cast("array<double>")
     text = F.col("text").cast("string")
     found = docs.where(text.rlike(rf"{_BODY}{{16}}|(?i:{_WORDS})")).select(
         F.col("doc_id"), (F.col(place).cast("string") if place else F.lit(None).cast("string")).alias("place"),
@@ -69,16 +114,22 @@ def find_candidates(docs: DataFrame, place: str | None = None) -> DataFrame:
         F.get("gaps", F.col("at") + 1).getField("head").alias("after"))
     candidate, before = F.col("candidate"), F.lower("before")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(candidate, "[a-z]+", "a"), "[A-Z]+", "A"), r"\d+", "0")
-    return rows.select(
+    rows = rows.withColumn("key", F.xxhash64("candidate"))
+    spent = F.aggregate(_steps(_codes(candidate)), F.lit(0.0), lambda total, step: total + F.get(costs, step))
+    return rows.join(_word_shares(rows, words), "key", "left").select(
         "doc_id", "place", "at", "candidate", "before", "after",
         F.least(F.length(candidate), F.lit(128)).alias("length"),
         (F.length(kinds) / F.length(candidate)).alias("changes"),
         _share(candidate, "[0-9]").alias("digit_share"),
         _share(candidate, "[A-Z]").alias("upper_share"),
         _share(candidate, r"(.)(?=\1)").alias("letter_repeats"),
-        _share(F.lower(candidate), "|".join(COMMON_WORDS)).alias("word_share"),
+        F.coalesce("word_share", F.lit(0.0)).alias("word_share"),
+        (spent / F.length(candidate)).alias("surprise"),
         F.coalesce(F.col("place").rlike(SAMPLE_PLACES), F.lit(False)).cast("int").alias("sample_place"),
         before.rlike(rf"(?:{_WORDS})\W{{0,21}}$").cast("int").alias("after_credential_word"),
+        before.rlike(_WORDS).cast("int").alias("credential_near"),
+        F.when(before.rlike(_WORDS), F.size(F.regexp_extract_all(F.regexp_extract(before, rf"(?s)(?:{_WORDS})(?!.*(?:{_WORDS}))(.*)$", 1), F.lit(r"(\w+)"), F.lit(1))))
+        .otherwise(FAR).alias("credential_gap"),
         before.rlike(r"[=:]>?\s{0,4}[\"'`]?$").cast("int").alias("assigned"),
         before.rlike("[\"'`]$").cast("int").alias("quoted"),
         candidate.rlike(f"^(?:{PROVIDER_KEY})$").cast("int").alias("provider_prefix"),
@@ -87,14 +138,20 @@ def find_candidates(docs: DataFrame, place: str | None = None) -> DataFrame:
 
 
 def seed_labels(findings: DataFrame) -> DataFrame:
-    """First labels for findings that nobody has reviewed.
+    """First labels for findings that nobody has reviewed, from evidence that the forest doesn't see.
 
-    A provider's key, or a value assigned to a credential word, counts as a secret (1); digits
-    alone, and strings that nothing announces, count as false (0).  The rest stays unlabelled.
+    A string that recurs in ``RECURRING`` different contexts is public, so it counts as false (0); copies of a text
+    are one context.  Of the others, a provider's key or a value assigned to a credential word counts as a secret (1),
+    except in a place for samples.  Digits alone, and strings far from any credential word, count as false.  The rest
+    stays unlabelled.
     """
+    keyed = findings.withColumn("_key", F.xxhash64("candidate"))
+    public = keyed.select("_key", F.xxhash64("before", "after").alias("context")).distinct().groupBy("_key").agg(
+        F.count("*").alias("contexts")).where(F.col("contexts") >= RECURRING).select("_key", F.lit(True).alias("_public"))
     secret = (F.col("provider_prefix") == 1) | ((F.col("after_credential_word") == 1) & (F.col("assigned") == 1))
-    false = F.col("candidate").rlike(r"^[\d/_+-]+$") | ((F.col("after_credential_word") == 0) & (F.col("assigned") == 0))
-    return findings.withColumn("label", F.when(secret & (F.col("sample_place") == 0), 1).when(false | secret, 0))
+    false = F.col("candidate").rlike(r"^[\d/_+-]+$") | ((F.col("credential_near") == 0) & (F.col("assigned") == 0))
+    return keyed.join(public, "_key", "left").withColumn(
+        "label", F.when(F.col("_public"), 0).when(secret & (F.col("sample_place") == 0), 1).when(false | secret, 0)).drop("_key", "_public")
 
 
 def judge_findings(findings: DataFrame, labelled: DataFrame, limit: int = LEARNED_FINDINGS) -> DataFrame:

@@ -1,8 +1,11 @@
 """All personal data and credentials here are made up for the tests."""
 
+import random
 import re
+import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigsight.llm import surrogates
 from rigsight.llm.secret_findings import find_candidates, judge_findings, secret_findings_job, seed_labels
@@ -131,6 +134,42 @@ def test_secrets_are_told_from_other_strings(spark):
     assert judge_findings(findings.limit(0), seed_labels(findings.limit(0))).count() == 0
 
 
+def test_forest_beats_its_labels_on_new_findings(spark):
+    """Placeholders that recur teach what words look like; new ones, and secrets that nothing assigns, are then judged by that."""
+    rng = random.Random(5)
+    words = "river garden winter silver window marble forest candle bridge meadow copper harbour".split()
+
+    def secret():
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=22)) + "7"
+
+    def placeholder():
+        return "_".join(rng.sample(words, 3)) + "_1"
+
+    def prose():
+        return " ".join(rng.choices(words, k=12))
+
+    known = [placeholder() for _ in range(12)]
+    learned = [f"{prose()} password={secret()} {prose()}" for _ in range(80)]
+    learned += [f"{prose()} password={value} {prose()}" for value in known for _ in range(8)]
+    fresh = [(f"{prose()} password={secret()} {prose()}", True) for _ in range(20)]
+    fresh += [(f"{prose()} the password is {secret()} {prose()}", True) for _ in range(20)]
+    fresh += [(f"{prose()} password={placeholder()} {prose()}", False) for _ in range(40)]
+    docs = spark.createDataFrame([(n, text) for n, text in enumerate(learned + [text for text, _ in fresh])], "doc_id long, text string")
+    findings = seed_labels(find_candidates(docs)).cache()
+    held = F.col("doc_id") >= len(learned)
+    got = judge_findings(findings.where(held), findings.where(~held)).collect()
+    assert len(got) == len(fresh)
+    truth = {len(learned) + n: real for n, (_, real) in enumerate(fresh)}
+
+    def precision_and_recall(said):
+        right = sum(truth[doc] for doc in said)
+        return right / len(said), right / 40
+
+    forest = precision_and_recall([r.doc_id for r in got if r.is_secret])
+    rule = precision_and_recall([r.doc_id for r in got if r.label == 1])
+    assert min(forest) >= 0.9 and forest[0] > rule[0] and forest[1] > rule[1], (forest, rule)
+
+
 def test_every_assigned_value_is_a_candidate(spark):
     key = "Qz7/" * 30_000
     texts = {

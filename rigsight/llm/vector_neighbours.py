@@ -22,7 +22,7 @@ from rigsight.session import ship_package, stored
 from rigsight.sources.tables import read_table
 
 COSINE = 0.9
-MIN_SHARDS, SHARD_VECTORS, QUERY_BLOCK = 6, 50_000, 4000
+MIN_SHARDS, SHARD_VECTORS = 6, 50_000
 DEGREE, BUILD_BEAM, SEARCH_BEAM = 12, 32, 16
 #: Probes that audit each graph, and the mean share of a probe's true links that must be found.
 PROBES, RECALL = 500, 0.98
@@ -210,7 +210,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE) -> Dat
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))).dropDuplicates(["vec_id"])
     usable = stored(usable, "vectors")
     shards = max(MIN_SHARDS, -(-usable.count() // SHARD_VECTORS))
-    blocks = max(2, shards * SHARD_VECTORS // QUERY_BLOCK if shards > MIN_SHARDS else 6)
+    blocks = shards  # a block of queries is as large as a shard, so copies of graphs cost no more than those of queries
     first = F.size("embedding") * shards  # vectors of one length share a range of shards
     graphs = stored(
         usable.withColumn("shard", first + F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).repartition(shards, "shard")

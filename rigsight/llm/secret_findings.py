@@ -114,7 +114,7 @@ def find_candidates(docs: DataFrame, place: str | None = None) -> DataFrame:
         F.get("gaps", F.col("at") + 1).getField("head").alias("after"))
     candidate, before = F.col("candidate"), F.lower("before")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(candidate, "[a-z]+", "a"), "[A-Z]+", "A"), r"\d+", "0")
-    rows = rows.withColumn("key", F.xxhash64("candidate"))
+    rows = stored(rows.withColumn("key", F.xxhash64("candidate")), "candidates")  # the search is the costly part
     spent = F.aggregate(_steps(_codes(candidate)), F.lit(0.0), lambda total, step: total + F.get(costs, step))
     return rows.join(_word_shares(rows, words), "key", "left").select(
         "doc_id", "place", "at", "candidate", "before", "after",

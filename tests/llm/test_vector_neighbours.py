@@ -59,3 +59,16 @@ def test_rare_near_copies_are_found(spark, monkeypatch):
     single = [r for r in got if r.vec_id < 600]
     assert sum(r.n_links for r in single) >= 0.98 * sum(counts[r.vec_id] for r in single) > 400
     assert np.mean([r.component_id == low[r.vec_id] for r in got]) > 0.98
+
+
+def test_many_queries_walk_one_graph():
+    """A block of queries finds its links together, those of a group larger than the beam too."""
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([rng.normal(size=(4000, 32)), rng.normal(size=32) + 0.05 * rng.normal(size=(200, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = vector_neighbours.SmallWorld(vectors)
+    rows, found = graph.search(vectors[3500:], 32, 0.9)
+    true = set(zip(*np.nonzero(vectors[3500:] @ vectors.T >= 0.9 - 1e-6)))
+    pairs = list(zip(rows, found))
+    assert len(pairs) == len(set(pairs)) and set(pairs) <= true
+    assert len(pairs) >= 0.98 * len(true) > 40_000 * 0.98

@@ -1,3 +1,4 @@
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
@@ -148,3 +149,15 @@ def test_share_outside_the_one_class_svm(spark):
         assert abs((scores > 0).mean() - nu) <= 0.01
         far = np.array([sum(v * v for v in x) for _, x in rows])
         assert np.corrcoef(scores.sort_index(), far)[0, 1] > 0.6
+
+
+def test_knn_block_needs_little_memory():
+    """No array holds the differences of all pairs in all dimensions."""
+    rng = np.random.default_rng(3)
+    rows, ids = rng.normal(size=(2048, 8)), np.arange(2048)
+    tracemalloc.start()
+    top = knn.block_topk(rows[:256], ids[:256], rows, ids, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(top[0], np.sort(np.linalg.norm(rows - rows[0], axis=1))[1:6])
+    assert peak < 32e6

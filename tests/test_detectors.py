@@ -151,6 +151,16 @@ def test_share_outside_the_one_class_svm(spark):
         assert np.corrcoef(scores.sort_index(), far)[0, 1] > 0.6
 
 
+def test_approx_knn_is_the_same_for_long_and_short_runs(spark, planted):
+    """A run cut into blocks gets the scores that it gets in one piece."""
+    from rigsight.operators.detectors import approx_knn
+
+    whole, cut = ({(r.run_id, r.snapshot_time): r.score for r in approx_knn.approx_knn_scores(planted, **size).collect()}
+                  for size in ({}, {"block": 50}))
+    assert whole and whole.keys() == cut.keys()
+    assert all(whole[key] == cut[key] or abs(whole[key] - cut[key]) < 1e-9 for key in whole)
+
+
 def test_knn_block_needs_little_memory():
     """No array holds the differences of all pairs in all dimensions."""
     rng = np.random.default_rng(3)

@@ -251,3 +251,18 @@ def test_forecasts_keep_pairs_with_missing_values(spark):
     known = [at for at in range(28) if at != 7]
     assert row.mse == pytest.approx(np.mean([(row.forecast[at] - row.target[at]) ** 2 for at in known]))
     assert got[(1, 32)].mse is None
+
+
+def test_forecasts_of_many_windows_need_little_memory():
+    import tracemalloc
+
+    from rigsight.operators.learned import convlstm
+
+    rng = np.random.default_rng(5)
+    weights, windows = convlstm.init({}, rng), rng.random((1500, 30, 28))
+    tracemalloc.start()
+    found = convlstm.predict(weights, windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, convlstm.forward(weights, windows)[0])
+    assert peak < 400e6

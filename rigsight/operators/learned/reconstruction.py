@@ -127,7 +127,7 @@ def score_rows(rows: DataFrame, weights: dict[tuple[int, int], tuple[dict, str]]
                 res["huber"] = np.nan
                 if ok.any():
                     x = _stack(part.loc[ok, "x"])
-                    y, _ = bilstm.forward(params, x)
+                    y = bilstm.reconstruct(params, x)
                     res.loc[ok, "reconstruction"] = pd.Series(list(y), index=part.index[ok.to_numpy()])
                     res.loc[ok, "mae"] = bilstm.row_loss(y, x, "mae")
                     res.loc[ok, "huber"] = bilstm.row_loss(y, x, "huber")
@@ -165,7 +165,7 @@ def holdout_losses(rows: DataFrame, result: FitResult, layouts, experiments) ->
                 x = _stack(part["x"])
                 runs = part["run_id"].to_numpy()
                 for e, params in enumerate(epochs):
-                    y, _ = bilstm.forward(params, x)
+                    y = bilstm.reconstruct(params, x)
                     frame = pd.DataFrame({"run_id": runs, "l": bilstm.row_loss(y, x, loss)})
                     sums = frame.groupby("run_id")["l"].agg(["sum", "count"]).reset_index()
                     for r in sums.itertuples(index=False):

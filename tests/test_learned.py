@@ -266,3 +266,18 @@ def test_forecasts_of_many_windows_need_little_memory():
     tracemalloc.stop()
     assert np.allclose(found, convlstm.forward(weights, windows)[0])
     assert peak < 400e6
+
+
+def test_many_rows_are_reconstructed_in_pieces():
+    import tracemalloc
+
+    from rigsight.operators.learned import bilstm
+
+    rng = np.random.default_rng(5)
+    weights, rows = bilstm.init({"width": 4}, rng), rng.random((10_000, 4))
+    tracemalloc.start()
+    found = bilstm.reconstruct(weights, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, bilstm.forward(weights, rows)[0])
+    assert peak < 8e6

@@ -139,8 +139,8 @@ def score_rows(rows: DataFrame, weights: dict[tuple[int, int], tuple[dict, str]]
     return rows.mapInPandas(run, SCORE_SCHEMA)
 
 
-def holdout_losses(rows: DataFrame, result: FitResult, layouts, experiments) -> DataFrame:
-    """Mean loss of every epoch's weights on each held-out run (all runs but the training run).
+def holdout_losses(rows: DataFrame, result: FitResult, layouts, experiments, best_only: bool = False) -> DataFrame:
+    """Mean loss of every epoch's weights, or the best epoch's, on each held-out run (all runs but the training run).
 
     Each task reduces its rows to sums per (run, experiment, epoch) before the
     shuffle, so only those partial sums move.
@@ -148,9 +148,12 @@ def holdout_losses(rows: DataFrame, result: FitResult, layouts, experiments) ->
     spark = rows.sparkSession
     ship_package(spark)
     losses = {e[0]: e[2] for e in EXPERIMENTS}
-    models = {
-        (w, exp): (losses[exp], result.epochs[model_key(w, exp)]) for w, _ in layouts for exp in experiments
-    }
+
+    def epochs_of(key: str) -> list[tuple[int, dict]]:
+        best = result.best_epoch(key)
+        return [(e + 1, params) for e, params in enumerate(result.epochs[key]) if not best_only or e == best]
+
+    models = {(w, exp): (losses[exp], epochs_of(model_key(w, exp))) for w, _ in layouts for exp in experiments}
     bc = spark.sparkContext.broadcast(pickle.dumps(models))
     held = complete(rows.where(F.col("run_id") != F.col("train_run"))).select("run_id", "width", "x")
 
@@ -164,12 +167,12 @@ def holdout_losses(rows: DataFrame, result: FitResult, layouts, experiments) ->
                     continue
                 x = _stack(part["x"])
                 runs = part["run_id"].to_numpy()
-                for e, params in enumerate(epochs):
+                for epoch, params in epochs:
                     y = bilstm.reconstruct(params, x)
                     frame = pd.DataFrame({"run_id": runs, "l": bilstm.row_loss(y, x, loss)})
                     sums = frame.groupby("run_id")["l"].agg(["sum", "count"]).reset_index()
                     for r in sums.itertuples(index=False):
-                        out.append((int(r.run_id), width, exp, e + 1, float(r.sum), int(r.count)))
+                        out.append((int(r.run_id), width, exp, epoch, float(r.sum), int(r.count)))
             if out:
                 yield pd.DataFrame(out, columns=["run_id", "width", "experiment", "epoch", "loss_sum", "rows"])
 
@@ -258,7 +261,7 @@ def bilstm_experiment_grid_job(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("epoch").alias("best_epoch"), F.col("train_loss").alias("best_train_loss"),
     )
     last = hist.groupBy("width", "experiment").agg(F.max_by("train_loss", "epoch").alias("last_train_loss"))
-    held = holdout_losses(rows, result, layouts, experiments)
+    held = holdout_losses(rows, result, layouts, experiments, best_only=True)
     held_best = held.join(best.select("width", "experiment", F.col("best_epoch").alias("epoch")),
                           ["width", "experiment", "epoch"])
     held_mean = held_best.groupBy("width", "experiment").agg(

@@ -281,3 +281,17 @@ def test_many_rows_are_reconstructed_in_pieces():
     tracemalloc.stop()
     assert np.allclose(found, bilstm.forward(weights, rows)[0])
     assert peak < 8e6
+
+
+def test_best_epochs_are_held_out_alone(spark):
+    """Losses of the best epoch don't need those of the others."""
+    from rigsight.operators.learned import bilstm, reconstruction
+    from rigsight.operators.learned.fitting import FitResult
+
+    epochs = [bilstm.init({"width": 2}, np.random.default_rng(seed)) for seed in range(3)]
+    result = FitResult(specs={}, epochs={"w2-e4": epochs}, losses={"w2-e4": [0.3, 0.1, 0.2]})
+    rows = spark.createDataFrame([(run, 1, 2, [0.1 * run, 0.5]) for run in (1, 2, 3)], "run_id long, train_run long, width int, x array<double>")
+    every = reconstruction.holdout_losses(rows, result, [(2, 1)], [4])
+    best = reconstruction.holdout_losses(rows, result, [(2, 1)], [4], best_only=True)
+    assert every.count() == 6
+    assert sorted(best.collect()) == sorted(every.where("epoch = 2").collect())

@@ -126,6 +126,22 @@ def test_unseen_run_of_faults_scores_high_against_the_training_run(spark):
     assert sum(r.anomaly for r in out if r.run_id == 1) == 10
 
 
+def test_fits_read_the_training_run_alone(spark, planted, monkeypatch):
+    """However many runs there are, a fit scans no rows but those of its training run."""
+    from rigsight.operators.detectors import suite
+
+    scanned = []
+
+    def fit(name, train):
+        scanned.append(spark.read.parquet(*train.inputFiles()).select("run_id").distinct().collect())
+        return models.mcd_fit(train)
+
+    monkeypatch.setattr(suite, "fit", fit)
+    rows = suite.stored(planted.coalesce(1), "planted")
+    assert suite.fit_models(rows, ["mcd"])[0]["train_run"] == 1
+    assert [[r.run_id for r in runs] for runs in scanned] == [[1]]
+
+
 def test_mcd_sees_through_a_tight_cluster(spark):
     rng = np.random.default_rng(8)
     bulk, cluster = rng.normal(size=(700, 3)) @ np.diag([1, 2, 3]), 30 + 0.01 * rng.normal(size=(300, 3))  # made-up outliers

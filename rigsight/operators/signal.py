@@ -363,6 +363,7 @@ def feature_vectors_positioned(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _with_positions(vec: DataFrame) -> DataFrame:
+    vec = stored(vec, "feature_vectors")  # read for positions, limits and windows
     pos = dense_positions(vec, ["run_id"], "snapshot_time")
     return vec.join(pos, ["run_id", "snapshot_time"])
 

@@ -29,7 +29,7 @@ DENSITY_PAIRS = 30
 def store_boundaries(files: DataFrame, runs: DataFrame, folder: str, model=None) -> None:
     """Learn each run's scaling limits and alarm boundaries from files at hand, and store both in ``folder``."""
     waves, _ = ingest(files, runs)
-    vectors = feature_vectors(snapshot_features(waves, runs))
+    vectors = stored(feature_vectors(snapshot_features(waves, runs)), "feature_vectors")
     vectors = stored(vectors.join(dense_positions(vectors, ["run_id"], "snapshot_time"), ["run_id", "snapshot_time"]), "known-vectors")
     scaling_limits(vectors).write.parquet(f"{folder}/limits")
     forecasts = model_forecasts(split_windows(vectors), model or SlotMeans()).select("run_id", "position", "target", "forecast")
@@ -95,5 +95,5 @@ def streaming_file_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame
     runs = read_table(spark, tables_dir, "archive_runs")
     store_boundaries(read_table(spark, tables_dir, "archive_files"), runs, folder)
     start_file_alarm_stream(
-        spark, table_path(tables_dir, "archive_files"), runs, folder, f"{folder}/checkpoint", max_files_per_trigger=1).awaitTermination()
+        spark, table_path(tables_dir, "archive_files"), runs, folder, f"{folder}/checkpoint").awaitTermination()
     return read_file_alarms(spark, folder)

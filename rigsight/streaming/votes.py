@@ -73,7 +73,6 @@ def streaming_vote_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = fresh_folder(spark, "vote_alarm_stream")
     query = start_vote_alarm_stream(
         spark, table_path(tables_dir, "detector_scores"), f"{folder}/state", f"{folder}/checkpoint",
-        max_files_per_trigger=1,
     )
     query.awaitTermination()
     return read_vote_alarms(spark, f"{folder}/state")

@@ -58,7 +58,6 @@ def streaming_curated_readings_job(spark: SparkSession, tables_dir: str) -> Data
     folder = fresh_folder(spark, "curated_stream")
     query = start_curated_readings_stream(
         spark, table_path(tables_dir, "channel_readings"), f"{folder}/table", f"{folder}/checkpoint",
-        max_files_per_trigger=1,
     )
     query.awaitTermination()
     return read_curated_table(spark, f"{folder}/table")

@@ -55,3 +55,13 @@ def test_vote_alarm_stream(spark, sf001):
     sv.start_vote_alarm_stream(spark, live, state, ckpt, max_files_per_trigger=1).awaitTermination()
     got = sv.read_vote_alarms(spark, state)
     assert assert_same(got, sf001, sv.STREAMING_VOTE_ALARMS_SQL, ["run_id"]) > 0
+
+
+def test_small_files_share_a_batch(spark, odd, tmp_path, monkeypatch):
+    """The number of batches follows the size of the backlog, not the number of its files."""
+    src, files = _split_source(spark, odd, "channel_readings", 6, str(tmp_path))
+    os.rename(src, tmp_path / "channel_readings.parquet")
+    monkeypatch.setattr(sr, "fresh_folder", lambda spark, name: str(tmp_path / name))
+    got = sr.streaming_curated_readings_job(spark, str(tmp_path))
+    assert len(files) > 1 and [f for f in os.listdir(tmp_path / "curated_stream/table") if f.startswith("batch_id")] == ["batch_id=0"]
+    assert assert_same(got, odd, CURATE_READINGS_SQL, ["run_id", "snapshot_time", "channel"]) > 0

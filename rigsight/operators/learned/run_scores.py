@@ -9,7 +9,7 @@ plain pass gives.  The decoder follows in the same way, from the state in which
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -38,14 +38,13 @@ def _pass(weights: dict, side: str, x: np.ndarray, state: np.ndarray) -> tuple[n
     return out, np.concatenate([h.ravel(), c.ravel()])
 
 
-def _per_block(models: dict[int, dict], work: Callable[[dict, pd.Series], pd.DataFrame | dict]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for blocks in batches:
-            for _, block in blocks.iterrows():
-                found = work(models[block["width"]], block)
-                yield found if isinstance(found, pd.DataFrame) else pd.DataFrame([found])
+def _per_block(blocks: DataFrame, models: dict[int, dict], work: Callable[[dict, pd.Series], pd.DataFrame | dict], schema: str) -> DataFrame:
+    """What ``work`` finds for each block; a task holds one block at a time, however many it gets."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [work(models[block["width"]], block) for _, block in rows.iterrows()]
+        return pd.concat([part if isinstance(part, pd.DataFrame) else pd.DataFrame([part]) for part in found])
 
-    return run
+    return blocks.groupBy(*_BLOCK).applyInPandas(run, schema)
 
 
 def _matrix(rows) -> np.ndarray:
@@ -66,8 +65,8 @@ def settled_states(blocks: DataFrame, models: dict[int, dict], side: str, column
     states = stored(blocks.select(*_BLOCK).join(start, "run_id"), "states")
     changed = states
     while not changed.isEmpty():
-        handed_on = inner.select(*_BLOCK, "next_block", "width", column).join(changed, _BLOCK).mapInPandas(
-            _per_block(models, ends), "run_id long, block long, new array<double>")
+        handed_on = _per_block(inner.select(*_BLOCK, "next_block", "width", column).join(changed, _BLOCK),
+                               models, ends, "run_id long, block long, new array<double>")
         both = stored(states.join(handed_on, _BLOCK, "left"), "states")
         gap = F.array_max(F.zip_with("state", "new", lambda old, new: F.abs(old - new)))
         changed = both.where(gap > SETTLED).select(*_BLOCK, F.col("new").alias("state"))
@@ -112,12 +111,12 @@ def score_runs(rows: DataFrame, models: dict[int, dict], block: int = BLOCK, see
             "covariance": [list(matrix) for matrix in vae.sym(spread)], "score": vae.gaussian_nll(x, mean[:, 0], log_cov[:, 0])[0]})
 
     starts = settled_states(blocks, models, "enc", "x", zero)
-    encoded = stored(blocks.join(starts, _BLOCK).mapInPandas(
-        _per_block(models, encode), "run_id long, block long, z array<array<double>>, end array<double>"), "encoded")
+    encoded = stored(_per_block(
+        blocks.join(starts, _BLOCK), models, encode, "run_id long, block long, z array<array<double>>, end array<double>"), "encoded")
     inputs = blocks.join(encoded, _BLOCK)
     last = inputs.where(F.col("next_block").isNull()).select("run_id", F.col("end").alias("state"))
     starts = settled_states(inputs, models, "dec", "z", last)
-    scored = inputs.join(starts, _BLOCK).mapInPandas(_per_block(models, decode), _SCORED)
+    scored = _per_block(inputs.join(starts, _BLOCK), models, decode, _SCORED)
     return rows.select("run_id", "snapshot_time").join(scored, ["run_id", "snapshot_time"], "left")
 
 

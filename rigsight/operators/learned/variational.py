@@ -45,6 +45,8 @@ SVR_EPOCHS = 60
 SVR_BATCH = 256
 SVR_RATE = 0.05
 MARGIN = 0.0
+#: Windows that a task scores at once.
+PIECE = 512
 
 STATE_SCHEMA = (
     "run_id long, snapshot_time timestamp_ntz, position int, width int, train_run long, "
@@ -104,9 +106,9 @@ def window_elbo(params: dict, seqs: np.ndarray, keys: np.ndarray, seed: int = SE
         rng = np.random.default_rng([seed, int(keys[j, 0]) & 0x7FFFFFFF, int(keys[j, 1])])
         noise[:, j] = rng.standard_normal((steps, d))
         eps[:, j] = rng.standard_normal((steps, k))
-    h0, c0 = vae.zero_state(params, count)
-    _, _, nll, kl, _ = vae.elbo_terms(params, seqs, h0, c0, np.random.default_rng(seed), train=False,
-                                      corrupt=True, progress_prior=False, eps=eps, noise=noise)
+    z_mu, z_s, _, x_mu, x_s = vae.expected(params, seqs + vae.NOISE * noise, eps)
+    nll, _ = vae.gaussian_scores(seqs, x_mu, x_s)
+    kl = 0.5 * (np.trace(vae.matrix_exp(z_s) - z_s, axis1=-2, axis2=-1) + (z_mu * z_mu).sum(axis=-1) - k)
     return -(nll + kl).sum(axis=0)
 
 
@@ -124,11 +126,13 @@ def elbo_by_epoch(windows: DataFrame, result: FitResult) -> DataFrame:
                 epochs = per_key.get(f"w{int(width)}")
                 if not epochs:
                     continue
-                seqs = vae.windows_array(part["seq"].to_numpy())
-                keys = part[["run_id", "window_idx"]].to_numpy()
-                for e, params in enumerate(epochs):
-                    values = window_elbo(params, seqs, keys)
-                    out.append((int(run_id), int(width), e + 1, float(values.sum()), len(values)))
+                for start in range(0, len(part), PIECE):
+                    piece = part[start : start + PIECE]
+                    seqs = vae.windows_array(piece["seq"].to_numpy())
+                    keys = piece[["run_id", "window_idx"]].to_numpy()
+                    for e, params in enumerate(epochs):
+                        values = window_elbo(params, seqs, keys)
+                        out.append((int(run_id), int(width), e + 1, float(values.sum()), len(values)))
             if out:
                 yield pd.DataFrame(out, columns=["run_id", "width", "epoch", "elbo_sum", "windows"])
 
@@ -165,34 +169,31 @@ def latent_states(rows: DataFrame, weights: dict[int, dict], seed: int = SEED) -
         for pdf in batches:
             out = []
             pdf = pdf.assign(_len=[0 if seq is None else len(seq) for seq in pdf["seq"]])
-            for (width, length), part in pdf.groupby(["width", "_len"]):
+            for (width, length, _), part in pdf.groupby(["width", "_len", np.arange(len(pdf)) // PIECE]):
                 params = models.get(int(width))
                 if params is None or not length:
                     out.append(part[keys].assign(score=np.nan, z_mu=None, z_cov=None, z=None, mean=None, covariance=None))
                     continue
-                x = vae.windows_array(part["seq"].to_numpy())
+                length //= width
+                x = np.concatenate(part["seq"].to_list()).reshape(len(part), length, width).transpose(1, 0, 2)
                 k = params["enc_mu_W"].shape[0]
                 eps = np.stack([
                     np.random.default_rng([seed, int(r) & 0x7FFFFFFF, int(p)]).standard_normal((int(length), k))
                     for r, p in zip(part["run_id"], part["position"])
                 ]).transpose(1, 0, 2)
-                h0, c0 = vae.zero_state(params, x.shape[1])
-                res, _ = vae.forward(params, x, h0, c0, np.random.default_rng(seed), False, False, eps=eps)
-                nll, _, _ = vae.gaussian_nll(x[-1], res["x_mu"][-1], res["x_s"][-1])
-                cov, _ = vae.matrix_function(res["z_s"][-1], np.exp)
-                spread, _ = vae.matrix_function(res["x_s"][-1], np.exp)
+                z_mu, z_s, z, x_mu, x_s = vae.expected(params, x, eps, slice(-1, None))
                 frame = part[keys].copy()
-                frame["score"] = nll
-                frame["z_mu"] = list(res["z_mu"][-1])
-                frame["z_cov"] = list(cov.reshape(len(frame), -1))
-                frame["z"] = list(res["z"][-1])
-                frame["mean"] = list(res["x_mu"][-1])
+                frame["score"], spread = vae.gaussian_scores(x[-1], x_mu[0], x_s[0])
+                frame["z_mu"] = list(z_mu[-1])
+                frame["z_cov"] = list(vae.matrix_exp(z_s[-1]).reshape(len(frame), -1))
+                frame["z"] = list(z[-1])
+                frame["mean"] = list(x_mu[0])
                 frame["covariance"] = [list(c) for c in (spread + spread.transpose(0, 2, 1)) / 2]
                 out.append(frame)
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return known_windows(rows).mapInPandas(run, STATE_SCHEMA)
+    return known_windows(rows).withColumn("seq", F.flatten("seq")).mapInPandas(run, STATE_SCHEMA)
 
 
 def fit_threshold(states: DataFrame, epochs: int = SVR_EPOCHS) -> dict[int, tuple[dict, dict]]:

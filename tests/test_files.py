@@ -62,6 +62,21 @@ def test_quarantine_reasons(spark, sf001):
     assert accepted == {1, 6}
 
 
+def test_each_file_is_checked_once_and_cells_are_plain_numbers(spark):
+    """Cells made up for this test: only plain finite numbers are samples, whatever else a cast would take."""
+    cells = {"1.": None, ".5": None, "-2e3": None, "+1E-2": None, "": "non_numeric", ".": "non_numeric", "1d": "non_numeric", " 1": "non_numeric",
+             "1\r": "non_numeric", "NaN": "non_numeric", "Infinity": "non_numeric", "0x1": "non_numeric", "1-2": "non_numeric", "-1e999": "non_finite"}
+    files = spark.createDataFrame(
+        [(i, 1, f"2020.01.01.00.00.{i:02d}", i, f"3\t{cell}\r\n4\t5") for i, cell in enumerate(cells)],
+        "file_id long, run_id long, file_name string, received_at long, content string")
+    runs = spark.createDataFrame([(1, 2, 2)], "run_id long, n_channels int, samples_per_snapshot int")
+    waves, quarantine = snapshots.ingest(files, runs)
+    assert {r.file_id: r.reason for r in quarantine.collect()} == {i: reason for i, reason in enumerate(cells.values()) if reason}
+    assert {r.file_id: r.samples for r in waves.where("channel = 'b2_ch2'").collect()} == {
+        i: [float(cell), 5.0] for i, (cell, reason) in enumerate(cells.items()) if not reason}
+    assert "Union" not in waves._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_band_worked_examples():
     n, rate = 20480, 20000.0
     t = np.arange(n) / rate

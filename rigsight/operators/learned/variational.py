@@ -92,23 +92,26 @@ def fit_vae(rows: DataFrame, epochs: int = EPOCHS, shard_size: int = WINDOW_SHAR
     return fit(training_windows(rows), specs, epochs, shard_size), layouts
 
 
-def window_elbo(params: dict, seqs: np.ndarray, keys: np.ndarray, seed: int = SEED) -> np.ndarray:
-    """ELBO per window (standard normal prior, no dropout, corrupted input), windows along axis 1.
+def window_draws(seqs: np.ndarray, keys: np.ndarray, k: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Standard normal draws for the corruption and the ``k`` states of each window, windows along axis 1.
 
-    The corruption and state draws of each window come from a generator seeded
-    by (seed, run, window), so a window's ELBO does not depend on its batch.
+    Those of a window come from a generator seeded by (seed, run, window), so they do not depend on its batch.
     """
     steps, count, d = seqs.shape
-    k = params["enc_mu_W"].shape[0]
     noise = np.empty_like(seqs)
     eps = np.empty((steps, count, k))
     for j in range(count):
         rng = np.random.default_rng([seed, int(keys[j, 0]) & 0x7FFFFFFF, int(keys[j, 1])])
         noise[:, j] = rng.standard_normal((steps, d))
         eps[:, j] = rng.standard_normal((steps, k))
+    return noise, eps
+
+
+def window_elbo(params: dict, seqs: np.ndarray, noise: np.ndarray, eps: np.ndarray) -> np.ndarray:
+    """ELBO per window (standard normal prior, no dropout, corrupted input), windows along axis 1."""
     z_mu, z_s, _, x_mu, x_s = vae.expected(params, seqs + vae.NOISE * noise, eps)
-    nll, _ = vae.gaussian_scores(seqs, x_mu, x_s)
-    kl = 0.5 * (np.trace(vae.matrix_exp(z_s) - z_s, axis1=-2, axis2=-1) + (z_mu * z_mu).sum(axis=-1) - k)
+    nll = vae.gaussian_losses(seqs, x_mu, x_s)
+    kl = 0.5 * (np.trace(vae.matrix_exp(z_s) - z_s, axis1=-2, axis2=-1) + (z_mu * z_mu).sum(axis=-1) - eps.shape[-1])
     return -(nll + kl).sum(axis=0)
 
 
@@ -129,9 +132,9 @@ def elbo_by_epoch(windows: DataFrame, result: FitResult) -> DataFrame:
                 for start in range(0, len(part), PIECE):
                     piece = part[start : start + PIECE]
                     seqs = vae.windows_array(piece["seq"].to_numpy())
-                    keys = piece[["run_id", "window_idx"]].to_numpy()
+                    draws = window_draws(seqs, piece[["run_id", "window_idx"]].to_numpy(), epochs[0]["enc_mu_W"].shape[0])
                     for e, params in enumerate(epochs):
-                        values = window_elbo(params, seqs, keys)
+                        values = window_elbo(params, seqs, *draws)
                         out.append((int(run_id), int(width), e + 1, float(values.sum()), len(values)))
             if out:
                 yield pd.DataFrame(out, columns=["run_id", "width", "epoch", "elbo_sum", "windows"])

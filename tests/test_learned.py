@@ -295,3 +295,11 @@ def test_best_epochs_are_held_out_alone(spark):
     best = reconstruction.holdout_losses(rows, result, [(2, 1)], [4], best_only=True)
     assert every.count() == 6
     assert sorted(best.collect()) == sorted(every.where("epoch = 2").collect())
+
+
+def test_losses_without_eigenvectors_equal_those_with_them():
+    rng = np.random.default_rng(5)
+    x, mu = rng.normal(size=(2, 7, 3, 8))
+    for spread in (0.0, 0.1, 0.5, 5.0):  # the last is too large for the series
+        s = vae.sym(spread * rng.normal(size=(7, 3, 8, 8))) - 6 * np.eye(8)
+        np.testing.assert_allclose(vae.gaussian_losses(x, mu, s), vae.gaussian_scores(x, mu, s)[0], rtol=1e-10)

@@ -274,7 +274,9 @@ def vae_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(int(k[1:]), e + 1, -loss) for k, losses in result.losses.items() for e, loss in enumerate(losses)],
         "width int, epoch int, train_elbo double",
     )
-    held = elbo_by_epoch(test_windows(rows), result).select("width", "epoch", "eval_elbo", "windows")
+    # one run's windows are few, but each is scored under every epoch's weights
+    windows = test_windows(rows).repartition(spark.sparkContext.defaultParallelism, "run_id", "window_idx")
+    held = elbo_by_epoch(windows, result).select("width", "epoch", "eval_elbo", "windows")
     runs = spark.createDataFrame(layouts, "width int, train_run long")
     return train.join(runs, "width").join(held, ["width", "epoch"], "left")
 

@@ -303,3 +303,15 @@ def test_losses_without_eigenvectors_equal_those_with_them():
     for spread in (0.0, 0.1, 0.5, 5.0):  # the last is too large for the series
         s = vae.sym(spread * rng.normal(size=(7, 3, 8, 8))) - 6 * np.eye(8)
         np.testing.assert_allclose(vae.gaussian_losses(x, mu, s), vae.gaussian_scores(x, mu, s)[0], rtol=1e-10)
+
+
+def test_windows_scored_under_every_epoch_spread_over_tasks(spark, sf0001, monkeypatch):
+    seen = []
+    untrained = vae.init({"width": 4}, np.random.default_rng(0))
+    result = variational.FitResult(specs={}, epochs={"w4": [untrained]}, losses={"w4": [1.0]})
+    rows = variational.stored(variational.filled_rows(variational.load_vectors(spark, sf0001)), "rows")
+    monkeypatch.setattr(variational, "fitted_vae", lambda *_: (rows, result, variational.layouts_of(rows)))
+    score = variational.elbo_by_epoch
+    monkeypatch.setattr(variational, "elbo_by_epoch", lambda windows, fit: seen.append(windows) or score(windows, fit))
+    assert variational.vae_fit_job(spark, sf0001).where("width = 4").count() == 1
+    assert seen[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

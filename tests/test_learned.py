@@ -315,3 +315,19 @@ def test_windows_scored_under_every_epoch_spread_over_tasks(spark, sf0001, monke
     monkeypatch.setattr(variational, "elbo_by_epoch", lambda windows, fit: seen.append(windows) or score(windows, fit))
     assert variational.vae_fit_job(spark, sf0001).where("width = 4").count() == 1
     assert seen[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_recurrent_layers_equal_the_textbook_cell():
+    rng = np.random.default_rng(2)
+    p = vae.lstm_init(rng, 4, 3, 1, "l")
+    x = rng.normal(size=(6, 5, 4))
+    out, hn, cn, (cache,) = vae.lstm_forward(p, "l", 1, x, np.zeros((1, 5, 3)), np.zeros((1, 5, 3)))
+    assert all(isinstance(part, np.ndarray) for part in cache)  # whole arrays, not an entry per step
+    h = c = np.zeros((5, 3))
+    for t in range(6):
+        i, f, g, o = np.split(x[t] @ p["l0_Wih"].T + p["l0_b"] + h @ p["l0_Whh"].T, 4, axis=1)
+        i, f, o = (1 / (1 + np.exp(-gate)) for gate in (i, f, o))
+        c = f * c + i * np.tanh(g)
+        h = o * np.tanh(c)
+        np.testing.assert_allclose(out[t], h, rtol=1e-12)
+    np.testing.assert_allclose([hn[0], cn[0]], [h, c], rtol=1e-12)

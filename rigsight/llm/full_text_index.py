@@ -70,8 +70,9 @@ class FullTextIndex:
 
     def _extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows that begin with the symbol and go on as the rows from low to high do."""
-        shift = self.first[symbols] - self.base[symbols]
-        return self._descend(symbols, low) + shift, self._descend(symbols, high) + shift
+        both = np.concatenate([symbols, symbols])
+        found = self._descend(both, np.concatenate([low, high])) + self.first[both] - self.base[both]
+        return found[: len(low)], found[len(low) :]
 
     def matches(self, text: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows (low, high) that match each window of streamed passages.

@@ -1,6 +1,6 @@
 """Remove passages that occur earlier in the corpus, by full-text search.
 
-Windows of 20 words that share their smallest three-word hash form runs, and equal windows
+Windows of 20 words that share their smallest seven-word hash form runs, and equal windows
 always share it.  Runs whose hash occurs once in the corpus cannot repeat.  The distinct texts of the
 others go to shards by that hash.  Each shard indexes them, streams them through the index, and
 reports for each stretch of windows where it occurs first.
@@ -9,6 +9,8 @@ reports for each stretch of windows where it occurs first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,8 @@ from rigsight.session import ship_package, stored
 from rigsight.sources.tables import read_table
 
 WINDOW = 20
-KEY_WORDS = 3
+#: Longer keys are seldom shared by chance, so fewer texts are looked at again; shorter ones make fewer runs.
+KEY_WORDS = 7
 #: Windows in a run at most; longer ones are continued in a further run.
 RUN_WINDOWS = 256
 #: Distinct passages that one shard indexes, about.
@@ -48,11 +51,11 @@ def _smallest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - size + reach], values[size - reach :])
 
 
-def _cut_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first window and number of windows of each run of a text with these word hashes."""
-    keys = _smallest(shingle_hashes(hashes, KEY_WORDS), WINDOW - KEY_WORDS + 1)
-    starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1]
-    sizes = np.diff(np.r_[starts, len(keys)])
+def _cut_runs(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first window and number of windows of each run of a text with these hashes of ``KEY_WORDS`` words each."""
+    keys = _smallest(shingles, WINDOW - KEY_WORDS + 1)
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    starts, sizes = edges[:-1], edges[1:] - edges[:-1]
     if sizes.max() > RUN_WINDOWS:
         starts = np.concatenate([np.arange(a, a + n, RUN_WINDOWS) for a, n in zip(starts, sizes)])
         sizes = np.diff(np.r_[starts, len(keys)])
@@ -64,26 +67,35 @@ def _text_key(text: bytes) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(text)).astype(np.int64))
 
 
+@lru_cache(2)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, base, np.uint64)]))
+
+
 def _content_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash of the words from each start on, from running sums of one polynomial over the text."""
-    powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(hashes), _BASE)])
-    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
-    back = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(hashes), _INVERSE)])
+    reach = 1 << len(hashes).bit_length()  # texts of similar length share the powers
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(int(_BASE), reach)[: len(hashes)], out=sums[1:])
+    back = _powers(int(_INVERSE), reach)
     found = (sums[starts + sizes] - sums[starts]) * back[starts] + sizes.astype(np.uint64)
     return (found ^ (found >> np.uint64(31))) * _BASE
 
 
 def _run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The key of every run, and whether one of its windows occurs again in the same text."""
-    schema = pa.schema([("run_key", pa.int64()), ("repeats", pa.bool_())])
+    """The key of every run, and once more if one of its windows occurs again in the same text."""
+    schema = pa.schema([("run_key", pa.int64())])
     for batch in batches:
         for text in batch["text"]:
             hashes = word_hashes(text.as_py().encode().split())
             if len(hashes) >= WINDOW:
-                keys, starts, _ = _cut_runs(hashes)
-                _, which, counts = np.unique(shingle_hashes(hashes, WINDOW), return_inverse=True, return_counts=True)
-                repeats = np.logical_or.reduceat(counts[which] > 1, starts)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(repeats)], schema=schema)
+                shingles = shingle_hashes(hashes, KEY_WORDS)
+                keys, starts, _ = _cut_runs(shingles)
+                ordered = np.sort(shingles)
+                if (ordered[1:] == ordered[:-1]).any():  # otherwise no window can occur twice
+                    _, which, counts = np.unique(shingle_hashes(hashes, WINDOW), return_inverse=True, return_counts=True)
+                    keys = np.concatenate([keys, keys[np.logical_or.reduceat(counts[which] > 1, starts)]])
+                yield pa.RecordBatch.from_arrays([pa.array(keys)], schema=schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +108,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = word_hashes(whole.split())
             if len(hashes) < WINDOW:
                 continue
-            keys, starts, sizes = _cut_runs(hashes)
+            keys, starts, sizes = _cut_runs(shingle_hashes(hashes, KEY_WORDS))
             parts.append([keys, np.full(len(starts), doc_id), starts, sizes,
                           _content_hashes(hashes, starts, sizes + WINDOW - 1).view(np.int64), np.full(len(starts), _text_key(whole))])
         if parts:
@@ -125,8 +137,7 @@ def _first_places(passages: pd.DataFrame) -> pd.DataFrame:
     """Where each stretch of windows of the passages occurs first, by search in their common index."""
     split = [words.split() for words in passages["words"]]
     sizes = np.array([len(words) for words in split])
-    hashes = word_hashes(word for words in split for word in words)
-    ids = np.unique(hashes, return_inverse=True)[1] + 1
+    ids = pd.factorize(word_hashes(chain.from_iterable(split)))[0] + 1
     text = np.zeros(len(ids) + len(sizes), dtype=np.int64)  # a separator after each passage
     starts = np.r_[0, np.cumsum(sizes + 1)[:-1]]
     text[np.arange(len(ids)) + np.repeat(np.arange(len(sizes)), sizes)] = ids
@@ -201,8 +212,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     doc_id, or before in the same one.  Stretches may overlap.  ``text_key`` tells texts of one doc_id apart.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    shared = texts.select("text").mapInArrow(_run_keys, "run_key long, repeats boolean").groupBy("run_key").agg(
-        F.count("*").alias("n"), F.max("repeats").alias("again")).where("n > 1 OR again").select("run_key")
+    shared = texts.select("text").mapInArrow(_run_keys, "run_key long").groupBy("run_key").agg(
+        F.count("*").alias("n")).where("n > 1").select("run_key")
     runs = stored(texts.mapInArrow(_runs, _RUN).join(shared, "run_key"), "runs")
     passages = runs.groupBy("run_key", "content").agg(
         F.min(F.struct("doc_id", "start", "windows", "text_key")).alias("first"), F.count("*").alias("copies"))

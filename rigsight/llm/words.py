@@ -16,8 +16,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def word_hashes(words: Iterable[bytes]) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(word) for word in words], dtype=np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64)
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from rigsight.llm import repeated_passages
 from rigsight.llm.full_text_index import FullTextIndex
@@ -88,3 +89,12 @@ def test_index_finds_every_window():
     for at, a, b in zip(starts, low, high):
         expected = [n for n in range(len(text) - 5) if (text[n:n + 6] == streamed[at:at + 6]).all()]
         assert sorted(index.rows[a:b].tolist()) == expected
+
+
+def test_short_phrases_do_not_bring_texts_together():
+    seen = []
+    for n in range(40):
+        text = " ".join(f"v{n}x{at} one of the w{n}x{at}" for at in range(20))
+        batch = pa.RecordBatch.from_pydict({"text": [text]})
+        seen += {key for found in repeated_passages._run_keys([batch]) for key in found["run_key"].to_pylist()}
+    assert len(seen) == len(set(seen))

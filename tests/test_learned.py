@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rigsight.operators.learned import augment, bilstm, convlstm, forecasting, reconstruction, svr, vae, variational
 from rigsight.operators.learned.fitting import FitResult, ModelSpec, Optimiser, adam_update, fit
+from rigsight.operators.learned.forecasting import FRAME_ROWS, small_frames
 from rigsight.operators.learned.weights import fit_once
 
 
@@ -331,3 +333,10 @@ def test_recurrent_layers_equal_the_textbook_cell():
         h = o * np.tanh(c)
         np.testing.assert_allclose(out[t], h, rtol=1e-12)
     np.testing.assert_allclose([hn[0], cn[0]], [h, c], rtol=1e-12)
+
+
+def test_forecasts_take_few_windows_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"position": list(range(2 * FRAME_ROWS + 3))})
+    frames = list(small_frames([batch, batch.slice(0, 5)]))
+    assert [len(frame) for frame in frames] == [FRAME_ROWS, FRAME_ROWS, 3, 5]
+    assert frames[2]["position"].tolist() == [2 * FRAME_ROWS, 2 * FRAME_ROWS + 1, 2 * FRAME_ROWS + 2]

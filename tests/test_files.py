@@ -120,6 +120,16 @@ def test_spectrum_small_example(spark):
     np.testing.assert_allclose([m for _, m in out], [10, 2.828427, 2, 2.828427], atol=1e-6)
 
 
+@pytest.mark.parametrize("n_snaps", [1, 3, 4])
+def test_spectrum_of_odd_and_even_numbers_of_snapshots(spark, n_snaps):
+    x = np.random.default_rng(n_snaps).normal(size=n_snaps * 5)
+    pos = spark.createDataFrame([(1, "b1_ch1", p // 5, p % 5, float(v), n_snaps, 5) for p, v in enumerate(x)],
+                                "run_id long, channel string, _snap int, sample_idx int, value double, _nsnap long, _len int")
+    out = sorted((r.freq_idx, r.magnitude) for r in signal.run_spectrum(pos, spark.createDataFrame([(1, 4)], "run_id long, sample_rate_hz int"), "value").collect())
+    assert [k for k, _ in out] == list(range(len(x)))
+    np.testing.assert_allclose([m for _, m in out], np.abs(np.fft.fft(x)), atol=1e-9)
+
+
 def test_pooled_training_and_blocks(spark, sf001):
     pairs = signal.pooled_training_set_job(spark, sf001)
     blocks = signal.forecaster_blocks(pairs)

@@ -23,3 +23,8 @@ def test_matches_sql(spark, sf001, odd, name, job, sql, key):
     for folder in (sf001, odd):
         n = assert_same(job(spark, folder), folder, sql, key)
         assert n >= 0
+
+
+def test_readings_of_runs_without_predictions_are_not_cleaned(spark, sf001):
+    plan = r.residuals_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan

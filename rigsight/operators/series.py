@@ -3,7 +3,8 @@
 Positions number a run's distinct snapshot times from 0, day by day
 (``rigsight.functions.ranking``), so a very long run is spread over
 many tasks.  Training statistics are small aggregates per (run, channel) joined
-back to the rows.  Windows are row frames evaluated per block of positions
+back to the rows.  Where they are stored first, Spark knows their size and need
+not shuffle the readings to join them.  Windows are row frames evaluated per block of positions
 (``rigsight.functions.frames``), never over a whole run in one task.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from rigsight.functions.columns import CHANNELS_4, CHANNELS_8, floor_fraction, layout_table
 from rigsight.functions.frames import BLOCK_ROWS, block_window, home_rows, with_halo_blocks
 from rigsight.functions.ranking import dense_positions
+from rigsight.session import stored
 from rigsight.sources.readings import CLEAN_READINGS_CTE, clean_readings
 from rigsight.sources.tables import read_table
 
@@ -42,10 +44,12 @@ def chronological_split(clean: DataFrame, test: float = 0.3) -> DataFrame:
 
 
 def _with_prefix_flag(clean: DataFrame, test_size: float) -> DataFrame:
-    pos = snapshot_positions(clean)
-    rows = clean.join(pos, ["run_id", "snapshot_time"])
-    prefix = floor_fraction(F.col("n"), 1.0 - float(test_size))
-    return rows.withColumn("_fit", F.col("position") < prefix)
+    """Readings with ``_fit``: whether their snapshot is in the run's leading training prefix.  Those without a run or time are left out."""
+    dated = clean.where(F.col("run_id").isNotNull() & F.to_date("snapshot_time").isNotNull())
+    in_prefix = F.col("position") < floor_fraction(F.col("n"), 1.0 - float(test_size))
+    ends = snapshot_positions(dated).groupBy("run_id").agg(F.max(F.when(in_prefix, F.col("snapshot_time"))).alias("_end"))
+    rows = dated.join(stored(ends, "prefix_ends"), "run_id")  # one row per run
+    return rows.withColumn("_fit", F.coalesce(F.col("snapshot_time") <= F.col("_end"), F.lit(False))).drop("_end")
 
 
 def minmax_scale(clean: DataFrame, test_size: float = 0.5) -> DataFrame:
@@ -75,12 +79,11 @@ def standard_scale(clean: DataFrame, test_size: float = 0.5) -> DataFrame:
         .groupBy("run_id", "channel")
         .agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"))
     )
-    out = rows.join(stats, ["run_id", "channel"], "left")
+    out = rows.join(stored(stats, "channel_statistics"), ["run_id", "channel"], "left")
     std = F.when(F.col("_std") == 0, F.lit(1.0)).otherwise(F.col("_std"))
     return out.select(
         "run_id", "snapshot_time", "channel", "value",
-        F.try_divide(F.col("value") - F.col("_mean"), std).alias("scaled"),
-        "position", "n", "_fit",
+        F.try_divide(F.col("value") - F.col("_mean"), std).alias("scaled"), "_fit",
     )
 
 

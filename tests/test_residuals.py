@@ -28,3 +28,8 @@ def test_matches_sql(spark, sf001, odd, name, job, sql, key):
 def test_readings_of_runs_without_predictions_are_not_cleaned(spark, sf001):
     plan = r.residuals_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi" in plan
+
+
+def test_readings_are_not_shuffled_to_join_scales_and_thresholds(spark, sf001):
+    plan = r.zscore_first_alarm_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan

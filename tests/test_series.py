@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rigsight.operators import series
 from rigsight.sources import readings
@@ -24,6 +25,18 @@ def test_matches_sql(spark, sf001, odd, name, job, sql, key):
         assert assert_same(job(spark, folder), folder, sql, key) > 0
 
 
+def test_scaling_of_readings_without_run_time_or_value(spark):
+    rows = [(1, 1, "a", 1.0), (1, 2, "a", 3.0), (1, 3, "a", 5.0), (1, 4, "a", None), (1, 3, "b", 7.0), (1, 1, None, 2.0),
+            (2, 1, "a", 4.0), (None, 1, "a", 9.0), (1, None, "a", 9.0)]
+    clean = spark.createDataFrame(rows, "run_id long, s long, channel string, value double").withColumn(
+        "snapshot_time", F.timestamp_seconds("s").cast("timestamp_ntz"))
+    got = {(r.run_id, r.snapshot_time.second, r.channel): r.scaled for r in series.standard_scale(clean, 0.5).collect()}
+    # the first two of four snapshots set the scale of run 1; run 2 has too few to set one
+    assert got == {(1, 1, "a"): -1.0, (1, 2, "a"): 1.0, (1, 3, "a"): 3.0, (1, 4, "a"): None, (1, 3, "b"): None, (1, 1, None): None, (2, 1, "a"): None}
+    halves = {(r.run_id, r.snapshot_time.second, r.channel): r.scaled for r in series.minmax_scale(clean, 0.5).collect()}
+    assert halves == {(1, 1, "a"): 0.0, (1, 2, "a"): 1.0, (1, 3, "a"): 2.0, (1, 4, "a"): None, (1, 3, "b"): None, (1, 1, None): None, (2, 1, "a"): None}
+
+
 def test_gaps_take_the_mean_of_the_same_channel(spark):
     # made-up vectors: run 8 has eight channels, run 4 four; they share b1_ch1 alone
     rows = [(8, 0, 8, [1.0, 2.0, 3.0, 4.0, None, 6.0, 7.0, 8.0]), (8, 1, 8, [3.0, None, 5.0, 4.0, None, 6.0, 7.0, 8.0]),
